@@ -45,7 +45,7 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.withColumn("line_kind", line_kind(strip_bom(value_col)))
 
 
-def json_lines_scan(spark: SparkSession, path: str) -> DataFrame:
+def json_lines_scan(spark: SparkSession, path: str, with_source_file: bool = False) -> DataFrame:
     """Batch read of a JSON-lines landing folder with an inferred schema.
 
     The schema is inferred by Spark's JSON reader with primitive values as text, so
@@ -67,8 +67,11 @@ def json_lines_scan(spark: SparkSession, path: str) -> DataFrame:
             schema = schema.add(f, "string")
     clean = strip_bom("value")
     lines = read_landed_lines(spark, path)
-    records = lines.where(line_kind(clean) == "record").select(F.from_json(clean, schema).alias("r"), *DATE_PARTS)
-    return records.select(*[F.col("r")[f].alias(f) for f in FEED_FIELDS + extra], *DATE_PARTS)
+    records = lines.where(line_kind(clean) == "record").select(
+        F.from_json(clean, schema).alias("r"), *DATE_PARTS, "source_file"
+    )
+    audit = ["source_file"] if with_source_file else []
+    return records.select(*[F.col("r")[f].alias(f) for f in FEED_FIELDS + extra], *DATE_PARTS, *audit)
 
 
 def declared_schema_scan(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:

@@ -75,7 +75,6 @@ def metrics_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(partition_col).agg(F.count(F.lit(1)).alias("record_count")).select(
             partition_col, "record_count", F.current_timestamp().alias("ingestion_time"),
-            F.lit(table_name).alias("table_name"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         key_type = batch.schema[partition_col].dataType.simpleString()
         create_table_if_absent(
@@ -83,6 +82,31 @@ def metrics_stream(
             f"`{partition_col}` {key_type}, record_count bigint, ingestion_time timestamp, table_name string, batch_id bigint",
             partition_by=["table_name", "batch_id"],
         )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(metrics_table)
+        view = f"metrics_batch_{batch_id}_{abs(hash(metrics_table))}"
+        counts.createOrReplaceTempView(view)
+        quoted = table_name.replace("'", "''")
+        batch.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {metrics_table} PARTITION (table_name = '{quoted}', batch_id = {int(batch_id)}) "
+            f"SELECT `{partition_col}`, record_count, ingestion_time FROM {view}"
+        )
+        batch.sparkSession.catalog.dropTempView(view)
 
     return run_available(records.writeStream.foreachBatch(write), checkpoint_location, query_name)
+
+
+def append_stream(df: DataFrame, target_table: str, checkpoint_location: str, query_name: str | None = None,
+                  output_mode: str = "append", with_batch_id: bool = False) -> StreamingQuery:
+    """Appends every micro-batch to a catalog table (created from the stream's
+    columns on first use).  With ``with_batch_id`` a ``batch_id`` column is added."""
+    spark = df.sparkSession
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) if with_batch_id else batch
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        create_table_if_absent(spark, target_table, cols)
+        rows.select(*spark.table(target_table).columns).write.mode("append").insertInto(target_table)
+
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(append)
+    q = run_available(writer, checkpoint_location, query_name)
+    spark.catalog.refreshTable(target_table)
+    return q

@@ -33,3 +33,22 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers (for grouped pandas
+    functions) by adding a zip of it to the session, once per Spark context."""
+    import os
+    import shutil
+
+    import layerflow
+
+    sc = spark.sparkContext
+    if getattr(sc, "_layerflow_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(layerflow.__file__))
+    archive = shutil.make_archive(
+        f"{tempfile.mkdtemp(prefix='layerflow-lib-')}/layerflow", "zip", os.path.dirname(pkg_dir), "layerflow"
+    )
+    sc.addPyFile(archive)
+    sc._layerflow_shipped = True
