@@ -18,7 +18,8 @@ def create_table_if_absent(
     partition_by: list[str] | None = None,
 ) -> None:
     """Creates the table (and its namespace) from a column definition such as
-    ``"id string, total bigint"`` unless it exists; an existing table is left alone."""
+    ``"id string, total bigint"`` unless it exists; an existing table is left alone.
+    Without a location the table gets a new folder under the shared work folder."""
     ddl = schema.strip()
     if ddl.startswith("(") and ddl.endswith(")"):
         ddl = ddl[1:-1]
@@ -27,6 +28,12 @@ def create_table_if_absent(
     ns = _namespace(table_name)
     if ns:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
+    if spark.catalog.tableExists(table_name):
+        return
+    if location is None:
+        from layerflow.workspace import new_run_folder
+
+        location = new_run_folder(spark, "table-" + table_name.replace(".", "-"))
     parts = [f"CREATE TABLE IF NOT EXISTS {table_name} ({ddl}) USING parquet"]
     if partition_by:
         parts.append("PARTITIONED BY (" + ", ".join(partition_by) + ")")
