@@ -156,3 +156,51 @@ SELECT a.run_id, a.run_started_at,
   max(a.run_started_at) OVER (PARTITION BY strftime(CAST(timezone('UTC', a.run_started_at) - INTERVAL 3 HOUR AS DATE), '%Y-%m-%d')) > a.run_started_at AS superseded
 FROM a JOIN rt USING (run_id)
 """
+
+_STRING_FIELDS = [f for f in FEED_FIELDS if f not in ("longitude", "latitude")]
+
+
+def _record_sql(fields: list[str]) -> str:
+    out = []
+    for f in fields:
+        path = f"'$[' || item_no || '].{f}'"
+        if f in ("longitude", "latitude"):
+            out.append(f"CAST(json_extract(body, {path}) AS DOUBLE) AS {f}")
+        else:
+            out.append(f"json_extract_string(body, {path}) AS {f}")
+    return ", ".join(out)
+
+
+_ITEMS_SQL = """
+r AS (SELECT DISTINCT ON (page_id) * FROM api_pages),
+ok AS (SELECT run_id, run_started_at, page_no, body FROM r
+       WHERE status = 200 AND json_valid(body) AND starts_with(ltrim(body), '[')),
+items AS (SELECT run_id, run_started_at, page_no, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS item_no, body FROM ok)
+"""
+
+_KEPT_SQL = """
+days AS (SELECT DISTINCT run_id, run_started_at, CAST(timezone('UTC', run_started_at) - INTERVAL 3 HOUR AS DATE) AS d FROM r),
+kept AS (SELECT d, arg_max(run_id, run_started_at) AS run_id FROM days GROUP BY d)
+"""
+
+# DuckDB statements for the records of the stored responses.
+PAGED_REST_INGEST_SQL = f"""
+WITH {_ITEMS_SQL}
+SELECT run_id, page_no, CAST(item_no AS INTEGER) AS item_no, {_record_sql(FEED_FIELDS)} FROM items
+"""
+
+FEED_PAGE_LANDING_SQL = f"""
+WITH {_ITEMS_SQL}, {_KEPT_SQL}
+SELECT strftime(k.d, '%Y') AS year, strftime(k.d, '%m') AS month, strftime(k.d, '%d') AS day,
+       i.run_id, i.page_no, CAST(i.item_no AS INTEGER) AS item_no,
+       {_record_sql(["id", "name", "state", "longitude", "latitude"])}
+FROM items i JOIN kept k USING (run_id)
+"""
+
+LAND_BY_DAY_SQL = f"""
+WITH {_ITEMS_SQL}, {_KEPT_SQL},
+counts AS (SELECT run_id, count(*) AS records FROM items GROUP BY run_id)
+SELECT strftime(k.d, '%Y') AS year, strftime(k.d, '%m') AS month, strftime(k.d, '%d') AS day,
+       k.run_id, CAST(coalesce(c.records, 0) AS BIGINT) AS records
+FROM kept k LEFT JOIN counts c USING (run_id)
+"""
