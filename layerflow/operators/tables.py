@@ -26,8 +26,10 @@ def create_table_if_absent(
     if not ddl.strip():
         raise ValueError("a table needs at least one column")
     ns = _namespace(table_name)
-    if ns:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
+    if ns and not spark.catalog.databaseExists(ns):
+        from layerflow.workspace import shared_root
+
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{shared_root(spark)}/namespaces/{ns}.db'")
     if spark.catalog.tableExists(table_name):
         return
     if location is None:
