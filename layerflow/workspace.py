@@ -1,9 +1,10 @@
 """Where jobs keep their tables, checkpoints and landing folders.
 
 Jobs work under the shared folder the cluster names in ``spark.checkpoint.dir``,
-so every executor sees the same files and a lost executor loses nothing.  Only
-when the session names no such folder (a local session, as in tests) is a
-scratch folder made and registered as the checkpoint folder.
+so every executor sees the same files and a lost executor loses nothing.  Only a
+local session that names no such folder (as in tests) gets a scratch folder; on a
+cluster a missing setting is an error, because a machine-local folder would be
+invisible to the other machines.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,6 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="layerflow-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -35,6 +39,28 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+class SavedTable:
+    """A DataFrame written once as Parquet in the shared folder, which cuts its
+    lineage: later stages reread files instead of recomputing, also after executors
+    are lost.  ``df`` reads it back; ``discard`` deletes the files that this object
+    wrote, once nothing reads them any more."""
+
+    def __init__(self, df: DataFrame, purpose: str):
+        self._spark = df.sparkSession
+        self._path = new_run_folder(self._spark, purpose)
+        df.write.option("compression", "zstd").parquet(self._path)
+        self.df = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def discard(self) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back."""
+    return SavedTable(df, purpose).df
+
+
 def ship_library(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (for grouped pandas
     functions) by adding a zip of it to the session, once per Spark context."""
