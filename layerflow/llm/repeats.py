@@ -71,22 +71,19 @@ def eight_bytes(text: np.ndarray) -> np.ndarray:
 def suffix_order(first: np.ndarray) -> np.ndarray:
     """The order of all suffixes; ``first`` has the first eight bytes of each."""
     n = len(first)
-    order = np.argsort(first, kind="stable")
-    new = np.r_[True, first[order][1:] != first[order][:-1]]
-    rank, depth = np.empty(n + 1, np.int64), 8
+    order, rank = np.argsort(first), np.empty(n + 1, np.int64)
     rank[n] = -1
+    slots, keys, depth = np.arange(n), first[order], 8
     while True:
-        group = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        rank[order] = group
-        tied = np.flatnonzero(~new | np.r_[~new[1:], False])
-        if not len(tied):
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        rank[order[slots]] = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))]
+        slots = slots[~new | np.r_[~new[1:], False]]
+        if not len(slots):
             return order
-        at = order[tied]
-        key = rank[at] * (n + 1) + rank[np.minimum(at + depth, n)] + 1
-        by = np.argsort(key, kind="stable")
-        order[tied], key = at[by], key[by]
-        new[tied] = np.r_[True, key[1:] != key[:-1]]
-        depth *= 2
+        tied = order[slots]
+        keys = rank[tied] * (n + 1) + rank[np.minimum(tied + depth, n)] + 1
+        by = np.argsort(keys)
+        order[slots], keys, depth = tied[by], keys[by], 2 * depth
 
 
 def common_prefix(eight: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -112,7 +109,8 @@ def repeated_starts(text: bytes, length: int) -> np.ndarray:
     order = suffix_order(eight)
     transform = letters[order - 1]
     runs = np.flatnonzero(transform[1:] != transform[:-1]) + 1
-    runs = np.union1d(runs, np.flatnonzero((order[1:] == 0) | (order[:-1] == 0)) + 1)
+    start = int(np.flatnonzero(order == 0)[0])  # nothing comes before the whole text, so it ends a run on both sides
+    runs = np.r_[runs, [k for k in (start, start + 1) if 0 < k < len(order)]].astype(np.int64)
     reach = np.zeros(len(text), np.int64)
     reach[order[runs]] = order[runs] + common_prefix(eight, order[runs], order[runs - 1])
     match = np.maximum.accumulate(reach) - np.arange(len(text))
