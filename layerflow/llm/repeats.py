@@ -1,6 +1,6 @@
 """Removes long byte strings that occur more than once in a corpus.
 
-Every string of ``length`` bytes has an anchor: its leftmost 32-byte gram with the smallest hash.
+Every string of ``length`` bytes has an anchor: its leftmost 128-byte gram with the smallest hash.
 Equal strings have equal anchors, so a string whose anchor occurs once in the corpus can't
 repeat.  The stretches of text around the other anchors are brought together by anchor and
 indexed in memory-sized blocks: a suffix order gives the Burrows-Wheeler transform, whose
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from layerflow.sources.tables import read_table
 from layerflow.workspace import SavedTable, ship_library
 
-GRAM, PART, BLOCK_BYTES = 32, 1 << 22, 1 << 21
+GRAM, PART, BLOCK_BYTES = 128, 1 << 22, 1 << 21
 END = b"\xff"  # never part of UTF-8
 
 
@@ -43,17 +43,17 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each anchor the hash of its gram, and the first and last start of the strings it belongs to."""
-    found = []
+    found, gram = [], min(GRAM, 1 << (length.bit_length() - 1))
     for start in range(0, len(text) - length + 1, PART):
         grams = np.frombuffer(text[start : start + PART + length - 1], np.uint8).astype(np.uint64)
         size, base = 1, 0x9E3779B97F4A7C15
-        while size < GRAM:
+        while size < gram:
             grams = grams[:-size] * np.uint64(base) + grams[size:]
             size, base = 2 * size, base * base % (1 << 64)
         grams ^= grams >> np.uint64(32)
         grams *= np.uint64(0xD6E8FEB86659FD93)
         place = np.arange(len(grams), dtype=np.uint64)
-        low = sliding_min(grams >> np.uint64(24) << np.uint64(24) | place, length - GRAM + 1) & np.uint64(0xFFFFFF)
+        low = sliding_min(grams >> np.uint64(24) << np.uint64(24) | place, length - gram + 1) & np.uint64(0xFFFFFF)
         first = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
         last = np.r_[first[1:] - 1, len(low) - 1]
         found.append((grams[low[first].astype(np.int64)].view(np.int64), first + start, last + start))
@@ -103,7 +103,8 @@ def common_prefix(eight: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 
 def repeated_starts(text: bytes, length: int) -> np.ndarray:
-    """Whether the ``length`` bytes from each position on also start elsewhere in ``text``."""
+    """For each position 0 if the ``length`` bytes from there on start nowhere else in ``text``, 2 for one position of
+    each string that repeats and 1 for its others."""
     letters = np.frombuffer(text, np.uint8)
     eight = eight_bytes(letters)
     order = suffix_order(eight)
@@ -116,8 +117,8 @@ def repeated_starts(text: bytes, length: int) -> np.ndarray:
     match = np.maximum.accumulate(reach) - np.arange(len(text))
     long = match[order] >= length
     long[0] = False
-    out = np.zeros(len(text), bool)
-    out[order] = long | np.r_[long[1:], False]
+    out = np.zeros(len(text), np.int8)
+    out[order] = np.where(long, 1, 2 * np.r_[long[1:], False])
     return out
 
 
@@ -131,30 +132,26 @@ def spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 
 def mark_block(rows: pd.DataFrame, length: int, partial: bool) -> tuple[list, list]:
     """Covered stretches (text key, begin, end) of a block of text stretches; if it has only part of an anchor's
-    stretches, also a digest of every distinct string, with its place if it was seen once."""
+    stretches, also digests: one of each string that the block holds once, and one of each that it holds again."""
     found, digests = [], []
     places: dict[bytes, list] = {}
-    for key, low, stretch, copies in rows[["key", "low", "stretch", "copies"]].itertuples(index=False, name=None):
+    for key, low, stretch, copies in zip(*(rows[c].tolist() for c in ("key", "low", "stretch", "copies"))):
         places.setdefault(stretch, []).append((key, low, copies))
-    once = [s for s, p in places.items() if len(p) == 1 and p[0][2] == 1]
-    known = [s for s in places if not (len(places[s]) == 1 and places[s][0][2] == 1)]
-    for stretch in known:
+    once = {s for s, p in places.items() if len(p) == 1 and p[0][2] == 1}
+    for stretch in places.keys() - once:
         found += [(key, low, low + len(stretch)) for key, low, _ in places[stretch]]
-    if not once or len(places) == 1 and not partial:
+    if not partial and (not once or len(places) == 1):
         return found, digests
-    marked, at = repeated_starts(END.join(once + known) + END, length), 0
-    for stretch in once + known:
-        whole = marked[at : at + len(stretch) - length + 1]
+    marked, at = repeated_starts(END.join(places) + END, length), 0
+    for stretch, ((key, low, _), *_) in places.items():
+        again = marked[at : at + len(stretch) - length + 1]
         at += len(stretch) + 1
-        key, low, copies = places[stretch][0]
-        if len(places[stretch]) == 1 and copies == 1:
-            found += [(key, low + b, low + e) for b, e in spans(np.flatnonzero(whole), length)]
-        else:
-            whole = np.ones_like(whole)
+        if stretch in once:
+            found += [(key, low + b, low + e) for b, e in spans(np.flatnonzero(again), length)]
         if partial:
-            for i, again in enumerate(whole.tolist()):
+            for i in np.flatnonzero(again != 1).tolist():
                 digest = hashlib.blake2b(stretch[i : i + length], digest_size=16).digest()
-                digests.append((digest, key, low + i, 2 if again else 1))
+                digests.append((digest, key, low + i, 2 if again[i] or stretch not in once else 1))
     return found, digests
 
 
@@ -165,16 +162,9 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
 
     def find(batches):
         for rows in batches:
-            for key, text in zip(rows["key"], rows["text"]):
-                gram, low, high = anchors(text.encode(), length)
-                yield pd.DataFrame({"key": key, "gram": gram, "low": low, "high": high})
-
-    def cut(batches):
-        for rows in batches:
-            for key, text, copies, places in rows[["key", "text", "copies", "places"]].itertuples(index=False, name=None):
-                text = text.encode()
-                made = [(p["gram"], key, p["low"], text[p["low"] : p["high"] + length], copies) for p in places]
-                yield pd.DataFrame(made, columns=["gram", "key", "low", "stretch", "copies"])
+            found = [anchors(text.encode(), length) for text in rows["text"]]
+            columns = dict(zip(("gram", "low", "high"), map(np.concatenate, zip(*found)))) if found else {}
+            yield pd.DataFrame({"key": np.repeat(rows["key"].to_numpy(), [len(f[0]) for f in found]), **columns})
 
     def mark(batches):
         def out(rows, partial):
@@ -208,7 +198,10 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     )
     texts = long.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     texts = SavedTable(texts.join(places, "key"), "repeating-texts").df
-    stretches = texts.mapInPandas(cut, "gram bigint, key string, low bigint, stretch binary, copies bigint")
+    stretches = texts.select("key", "copies", F.col("text").cast("binary").alias("bytes"), F.inline("places")).select(
+        "gram", "key", "low", "copies",
+        F.substring("bytes", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low") + length).cast("int")).alias("stretch"),
+    )
     marked = SavedTable(
         stretches.repartition("gram").sortWithinPartitions("gram").mapInPandas(
             mark, "key string, begin bigint, end bigint, digest binary, n bigint"
