@@ -53,7 +53,8 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """For each bucket, the log of its share in the target over its share in all texts.  The target is the
     documents with ``quality`` 1 in the (bounded) ``labels``; the raw counts cover all texts."""
     drawn = labels.where("quality = 1").select(F.col("labelled_id").alias("good_id"))
-    marked = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["good_id"], "left").select(
+    texts = docs.select("doc_id", "text")
+    marked = texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["good_id"], "left").select(
         "text", F.col("good_id").isNotNull().alias("target")
     )
 
