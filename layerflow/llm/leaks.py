@@ -146,6 +146,8 @@ class Search:
             for w, i in zip(*np.nonzero(cosine >= CANDIDATE)):
                 item_id, n, places, answer = self.items[own[i]]
                 some = words[starts[w] : starts[w] + size]
+                if sum(places[x].bit_count() for x in places.keys() & set(some)) < PARAPHRASE * n:
+                    continue  # too few words in common, in whatever order
                 overlap = common_subsequence(places, some) / n
                 kind = "copy" if overlap >= COPY else "paraphrase" if overlap >= PARAPHRASE and answer <= set(some) else None
                 if kind and overlap > best.get(item_id, (0, 0, 0))[2]:
