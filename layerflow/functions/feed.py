@@ -47,24 +47,45 @@ def object_keys(clean: Column) -> Column:
     return F.when(whole_object, F.json_object_keys(clean))
 
 
+def is_one_value(clean: Column) -> Column:
+    """Whether the text is exactly one JSON value: as the first element of an array, it leaves
+    one other element, and nothing before or after it."""
+    listed = F.from_json(F.concat(F.lit("["), clean, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(listed) == 2, F.lit(False))
+
+
+def quote_numbers(clean: Column) -> Column:
+    """JSON text with its numbers as strings, so that parsing keeps them as written."""
+    number = r'\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+    return F.regexp_replace(clean, number, '$1"$2"')
+
+
+def _as_written(quoted: Column, plain: Column) -> Column:
+    """A value's text: scalars with numbers as written, arrays and objects as they are."""
+    return F.when(plain.startswith("[") | plain.startswith("{"), plain).otherwise(quoted)
+
+
+def _texts_of(clean: Column, keys: Column) -> Column:
+    """The text of the values of some top-level keys, whatever characters the keys hold."""
+    quoted, plain = (F.from_json(c, "map<string,string>") for c in (quote_numbers(clean), clean))
+    return F.transform(keys, lambda k: _as_written(F.element_at(quoted, k), F.element_at(plain, k)))
+
+
 def line_kind(clean: Column) -> Column:
     """'blank', 'record' or 'bad' for a line whose BOM is already removed."""
     return (
         F.when(clean.isNull() | is_blank(clean), F.lit("blank"))
-        .when(object_keys(clean).isNotNull(), F.lit("record"))
+        .when(object_keys(clean).isNotNull() & is_one_value(clean), F.lit("record"))
         .otherwise(F.lit("bad"))
     )
 
 
 def fields_as_text(clean: Column, fields: list[str] = FEED_FIELDS) -> Column:
     """Struct of the given top-level fields as text: strings decoded, numbers and
-    booleans as JSON text, nested values as compact JSON, null or missing as NULL."""
+    booleans as written, nested values as compact JSON, null or missing as NULL."""
     ddl = ", ".join(f"`{f}` string" for f in fields)
-    return F.from_json(clean, ddl)
-
-
-def _json_path_of(key: Column) -> Column:
-    return F.concat(F.lit("$['"), key, F.lit("']"))
+    quoted, plain = F.from_json(quote_numbers(clean), ddl), F.from_json(clean, ddl)
+    return F.struct(*[_as_written(quoted[f], plain[f]).alias(f) for f in fields])
 
 
 def rescued_outside(clean: Column, known: list[str] = FEED_FIELDS) -> Column:
@@ -72,7 +93,7 @@ def rescued_outside(clean: Column, known: list[str] = FEED_FIELDS) -> Column:
     order; NULL when every key is known.  Nested values are kept as compact JSON."""
     known_arr = F.array(*[F.lit(k) for k in known])
     extra = F.array_distinct(F.filter(object_keys(clean), lambda k: ~F.array_contains(known_arr, k)))
-    values = F.transform(extra, lambda k: F.call_function("get_json_object", clean, _json_path_of(k)))
+    values = _texts_of(clean, extra)
     return F.when(F.size(extra) > 0, F.to_json(F.map_from_arrays(extra, values)))
 
 
@@ -108,7 +129,7 @@ def rescued_by_schema(clean: Column, declared: dict[str, str]) -> Column:
         return (kind != "VOID") & misfit
 
     keys = F.array_distinct(F.filter(object_keys(clean), rescued))
-    values = F.transform(keys, lambda k: F.call_function("get_json_object", clean, _json_path_of(k)))
+    values = _texts_of(clean, keys)
     return F.when(F.size(keys) > 0, F.to_json(F.map_from_arrays(keys, values)))
 
 

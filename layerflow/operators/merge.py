@@ -25,13 +25,14 @@ def new_rows_anti_join(source: DataFrame, target: DataFrame, join_cols: str | li
     kept.  Only the key columns of the target are read.
 
     Rows with a NULL key bypass the join, so they neither meet in one join task nor
-    cost a lookup; a hot non-NULL key is split by adaptive skew-join handling.
+    cost a lookup.  The target's keys are joined as they are: without an aggregate between
+    shuffle and join, adaptive skew-join handling can split a hot key.
     """
     keys = _keys(join_cols)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    target_keys = target.select(*keys).where(~any_null).distinct()
+    target_keys = target.select(*keys).where(~any_null)
     matched_side = source.where(~any_null).join(target_keys, keys, "left_anti")
     return source.where(any_null).unionByName(matched_side)
 

@@ -76,5 +76,8 @@ def late_data_filter(
     """Keeps rows whose event time falls on a UTC date on or after
     ``as_of - watermark_days`` (``as_of`` defaults to today).  NULL times are dropped.
     Stateless, so it serves batch and streaming input alike."""
-    as_of_col = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
-    return df.where(utc_date(F.col(event_ts_col)) >= F.date_sub(as_of_col, int(watermark_days)))
+    as_of_col = utc_date(F.current_timestamp()) if as_of is None else F.lit(str(as_of)).cast("date")
+    first = F.date_sub(as_of_col, int(watermark_days))
+    if dict(df.dtypes)[event_ts_col] == "timestamp":  # a plain comparison, which reaches the Parquet scan
+        return df.where(F.col(event_ts_col) >= F.timestamp_micros(F.unix_date(first).cast("bigint") * 86_400_000_000))
+    return df.where(utc_date(F.col(event_ts_col)) >= first)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from layerflow.functions.feed import DATE_PARTS, FEED_FIELDS, line_kind, strip_bom
+from layerflow.functions.feed import DATE_PARTS, FEED_FIELDS, is_one_value, line_kind, strip_bom
 
 _PARTITIONS_AS_TEXT = ", ".join(f"{p} string" for p in DATE_PARTS)
 
@@ -52,15 +52,16 @@ def json_lines_scan(spark: SparkSession, path: str, with_source_file: bool = Fal
     fields written sometimes as numbers and sometimes as strings load alike, while
     arrays and objects keep their structure.  Lines are then parsed with that
     schema; lines that are not one JSON object (after a leading byte-order mark)
-    give no row.  The feed fields come first in feed order, then any other inferred
-    fields, then the date folders as zero-padded text.
+    give no row.  The feed fields come first in feed order, then other inferred
+    fields (scalars before arrays and objects), then the date folders as zero-padded text.
     """
     bad = "_corrupt_record"
     inferred = (
         spark.read.option("primitivesAsString", "true").option("columnNameOfCorruptRecord", bad).json(path).schema
     )
     data_fields = [f for f in inferred.fields if f.name not in DATE_PARTS and f.name != bad]
-    extra = [f.name for f in data_fields if f.name not in FEED_FIELDS]
+    others = [f for f in data_fields if f.name not in FEED_FIELDS]
+    extra = [f.name for f in sorted(others, key=lambda f: isinstance(f.dataType, (ArrayType, StructType)))]
     schema = StructType([f for f in data_fields])
     for f in FEED_FIELDS:
         if f not in schema.fieldNames():
@@ -111,5 +112,6 @@ def json_array_scan(spark: SparkSession, path: str, fields_ddl: str) -> DataFram
     no rows; every element of a complete array gives one row.
     """
     files = spark.read.format("text").option("wholetext", "true").load(path)
-    elements = F.from_json(strip_bom("value"), f"array<struct<{fields_ddl}>>")
+    body = strip_bom("value")
+    elements = F.when(body.rlike(r"^\s*\[") & is_one_value(body), F.from_json(body, f"array<struct<{fields_ddl}>>"))
     return files.select(F.explode(elements).alias("r")).select("r.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.functions.feed import FEED_FIELDS
+from layerflow.functions.feed import FEED_FIELDS, is_one_value
 
 # The typed form of a record in an API body: coordinates are numbers.
 FEED_RECORD_DDL = ", ".join(
@@ -27,7 +27,8 @@ def distinct_responses(pages: DataFrame) -> DataFrame:
 def body_records(body) -> F.Column:
     """The records of a body as an array of structs; NULL unless the body is one
     complete JSON array."""
-    return F.from_json(body, f"array<struct<{FEED_RECORD_DDL}>>")
+    body = F.col(body) if isinstance(body, str) else body
+    return F.when(body.rlike(r"^\s*\[") & is_one_value(body), F.from_json(body, f"array<struct<{FEED_RECORD_DDL}>>"))
 
 
 def page_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -37,6 +38,6 @@ def page_records(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     array), then the 16 feed fields with coordinates as doubles.
     """
     keep = ["run_id", "page_no"] if keep is None else keep
-    ok = distinct_responses(pages).where(F.col("status") == 200)
+    ok = distinct_responses(pages.where(F.col("status") == 200))
     exploded = ok.select(*keep, F.posexplode(body_records(F.col("body"))).alias("item_no", "r"))
     return exploded.select(*keep, F.col("item_no").cast("int"), *[F.col("r")[f].alias(f) for f in FEED_FIELDS])

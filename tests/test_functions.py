@@ -109,3 +109,24 @@ def test_utc_date_ignores_session_zone(spark, tz):
         assert df.select(utc_date(F.col("ts"))).first()[0] == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_lines_are_one_object_with_values_as_written(spark):
+    """Deliberately odd JSON lines, made up for the test."""
+    from layerflow.functions import feed
+    from layerflow.sources.pages import body_records
+
+    bad = ['{"a":1}}', '{"a":1} {"b":2}', '{"id":"x"} ,{}', "{'id':'x'}", '{"id":']
+    good = '{"id":"say \\"-1.50\\" 7","latitude":1.50,"longitude":-1e5,"it\'s":2.0,"*":"x","tags":[1.0,"b"],"n":null}'
+    rows = spark.createDataFrame([(v,) for v in [*bad, good]], "value string")
+    kinds = [r.k for r in rows.select(feed.line_kind(rows.value).alias("k")).collect()]
+    assert kinds == ["bad"] * len(bad) + ["record"]
+    got = feed.parse_records(rows).collect()
+    assert [(r.id, r.latitude, r.longitude) for r in got] == [('say "-1.50" 7', "1.50", "-1e5")]
+    import json
+
+    assert json.loads(got[0]._rescued_data) == {"it's": "2.0", "*": "x", "tags": '[1.0,"b"]'} | (
+        {"n": None} if "n" in json.loads(got[0]._rescued_data) else {}
+    )
+    bodies = spark.createDataFrame([('{"message":"x"}',), ('[{"id":"a"}] junk',), ('[{"id":"a"}]',)], "body string")
+    assert [r.n and len(r.n) for r in bodies.select(body_records("body").alias("n")).collect()] == [None, None, 1]
