@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from layerflow.functions.feed import DATE_PARTS, FEED_FIELDS, is_one_value, line_kind, strip_bom
+from layerflow.functions.feed import DATE_PARTS, FEED_FIELDS, is_one_value, line_kind, quote_numbers, strip_bom
 
 _PARTITIONS_AS_TEXT = ", ".join(f"{p} string" for p in DATE_PARTS)
 
@@ -69,7 +69,7 @@ def json_lines_scan(spark: SparkSession, path: str, with_source_file: bool = Fal
     clean = strip_bom("value")
     lines = read_landed_lines(spark, path)
     records = lines.where(line_kind(clean) == "record").select(
-        F.from_json(clean, schema).alias("r"), *DATE_PARTS, "source_file"
+        F.from_json(quote_numbers(clean), schema).alias("r"), *DATE_PARTS, "source_file"
     )
     audit = ["source_file"] if with_source_file else []
     return records.select(*[F.col("r")[f].alias(f) for f in FEED_FIELDS + extra], *DATE_PARTS, *audit)
@@ -86,7 +86,7 @@ def declared_schema_scan(spark: SparkSession, path: str, schema: StructType, par
     lines = read_landed_lines(spark, path)
     clean = strip_bom("value")
     data_fields = [f for f in schema.fields if f.name not in partition_by]
-    as_text = F.from_json(clean, ", ".join(f"`{f.name}` string" for f in data_fields))
+    as_text = F.from_json(quote_numbers(clean), ", ".join(f"`{f.name}` string" for f in data_fields))
     kinds = F.from_json(clean, "map<string,variant>")
     cols = []
     for f in data_fields:

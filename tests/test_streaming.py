@@ -65,3 +65,17 @@ def test_replay_after_failure_adds_nothing(spark):
     silver.bronze_to_silver(spark, f"{root}/landing", table, f"{root}/chk")
     assert spark.table(table).count() == 2
     assert spark.table(table).select(F.countDistinct("id")).first()[0] == 2
+
+
+def test_gold_tells_empty_states_from_null(spark):
+    from layerflow.plans import gold
+
+    root, name = new_run_folder(spark, "test"), unique_name("gold_states")
+    silver = f"{name}_silver"
+    spark.createDataFrame([("a", ""), ("b", None), ("c", "Ohio"), ("d", "")], "id string, state string").write.option(
+        "path", f"{root}/silver"
+    ).saveAsTable(silver)
+    for insert_only in (False, True):
+        target = f"{name}_{str(insert_only).lower()}"
+        gold.silver_to_gold(spark, silver, target, f"{root}/{target}", insert_only=insert_only, gold_location=f"{root}/t{target}")
+        assert {(r.state, r.total) for r in spark.table(target).collect()} == {("", 2), (None, 1), ("Ohio", 1)}
