@@ -236,6 +236,41 @@ def test_repeated_lines_keep_one(spark, docs, none):
     assert lines.dedup_lines(spark, none).count() == 0
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_line_groups_match_all_pairs(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 40) for _ in range(12)]
+    for text in texts[:4]:
+        for _ in range(12):
+            words = text.split(" ")
+            for _ in range(rng.randrange(1, 4)):
+                words[rng.randrange(len(words))] += rng.choice(["", "x", " y"])
+            texts.append(" ".join(words))
+    texts.append(" ".join(sorted(texts[0].split(" "))))
+    docs = spark.createDataFrame([(i, t, "a", "b") for i, t in enumerate(texts)], DOCS)
+    split = lines.split_lines(docs)
+    prints = {r.same: r.print for r in lines.with_simhash(split).collect()}
+    words = {r.same: r.line for r in split.collect()}
+    linked = [
+        (a, b) for a in prints for b in prints
+        if a < b and bin((prints[a] ^ prints[b]) & (1 << 64) - 1).count("1") <= 3
+        and edit_distance(words[a], words[b]) <= 0.2 * max(len(words[a]), len(words[b]))
+    ]
+    expected = smallest(prints, linked)
+    ends = {x for pair in linked for x in pair}
+    rows = spark.createDataFrame(list(prints.items()), "same bigint, print bigint")
+    got = {r["same"]: r.component for r in lines.similar_groups(rows, split).collect()}
+    assert len(linked) > 20 and got == {x: expected[x] for x in ends}
+
+
 @pytest.mark.parametrize("block", [1 << 21, 600])
 def test_repeated_bytes_match_counts(spark, docs, none, monkeypatch, block):
     length = 60
