@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.plans.gold import silver_to_gold
-from layerflow.plans.pages import land_records, landed_records
+from layerflow.plans.pages import land_records, landed_days, landed_records
 from layerflow.plans.silver import bronze_to_silver
 from layerflow.workspace import new_run_folder, unique_name
 
@@ -26,7 +26,7 @@ def daily_refresh(
     ns = namespace or unique_name("brewery")
     silver, gold, quarantine = f"{ns}_silver.breweries", f"{ns}_gold.breweries_by_state", f"{ns}_control.quarantine"
     for _ in range(runs):
-        land_records(landed_records(spark, tables_dir), f"{root}/landing")
+        land_records(landed_records(spark, tables_dir), landed_days(spark, tables_dir), f"{root}/landing")
         bronze_to_silver(
             spark, f"{root}/landing", silver, f"{root}/checkpoints/silver", quarantine_table=quarantine,
             silver_location=f"{root}/tables/silver",

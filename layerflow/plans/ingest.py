@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from layerflow.functions.feed import DATE_PARTS, fields_as_text, line_kind, rescued_outside, strip_bom
 from layerflow.sources.landing import json_lines_scan, read_landed_lines
 from layerflow.streaming.readers import json_schema_as_text, load_or_save_schema
-from layerflow.streaming.sinks import append_stream
+from layerflow.streaming.sinks import BATCH, append_stream
 
 
 def incremental_json_ingest(
@@ -29,7 +29,7 @@ def incremental_json_ingest(
         fields_as_text(clean, names).alias("f"), rescued_outside(clean, names).alias("_rescued_data"), *DATE_PARTS
     ).select(*[F.col("f")[n].alias(n) for n in names], "_rescued_data", *DATE_PARTS)
     append_stream(recs, target_table, checkpoint_location)
-    return spark.table(target_table)
+    return spark.table(target_table).drop(BATCH)
 
 
 def audited_json_lines_scan(spark: SparkSession, landing_path: str) -> DataFrame:

@@ -90,12 +90,20 @@ def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exploded.select(*DATE_PARTS, "run_id", "page_no", F.col("item_no").cast("int"), "json", rec.alias("r"))
 
 
-def land_records(records: DataFrame, landing_path: str) -> None:
+def landed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day folders that the stored runs write."""
+    return kept_runs(distinct_responses(pages(spark, tables_dir))).select(*DATE_PARTS)
+
+
+def land_records(records: DataFrame, days: DataFrame, landing_path: str) -> None:
     """Writes each day's records as JSON lines under year=/month=/day= folders, one
-    file per day in page and position order, replacing only the days written.
+    file per day in page and position order, replacing only ``days``.  A day without
+    records gets one blank line, so that nothing of an earlier run stays there.
     A day's records are one API snapshot, so each day is written by one task."""
+    lines = records.select(*DATE_PARTS, "page_no", "item_no", "json")
+    empty = days.join(lines, DATE_PARTS, "left_anti").selectExpr(*DATE_PARTS, "0 AS page_no", "0 AS item_no", "'' AS json")
     (
-        records.repartition(*DATE_PARTS)
+        lines.unionByName(empty).repartition(*DATE_PARTS)
         .sortWithinPartitions(*DATE_PARTS, "page_no", "item_no")
         .select("json", *DATE_PARTS)
         .write.mode("overwrite")
@@ -111,7 +119,7 @@ def feed_page_landing(spark: SparkSession, tables_dir: str, landing_path: str |
 
     path = landing_path or new_run_folder(spark, "landing")
     recs = landed_records(spark, tables_dir)
-    land_records(recs, path)
+    land_records(recs, landed_days(spark, tables_dir), path)
     return recs.select(
         *DATE_PARTS, "run_id", "page_no", "item_no",
         *[F.col("r")[f].alias(f) for f in ("id", "name", "state", "longitude", "latitude")],
@@ -125,7 +133,7 @@ def land_by_day(spark: SparkSession, tables_dir: str, landing_path: str | None =
 
     path = landing_path or new_run_folder(spark, "landing")
     recs = landed_records(spark, tables_dir)
-    land_records(recs, path)
+    land_records(recs, landed_days(spark, tables_dir), path)
     kept = kept_runs(distinct_responses(pages(spark, tables_dir)))
     counts = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
     return kept.join(counts, "run_id", "left").select(

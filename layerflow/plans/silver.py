@@ -24,7 +24,7 @@ from layerflow.operators.aggregates import earliest_per_key
 from layerflow.operators.merge import merge_insert_batch, new_rows_anti_join
 from layerflow.operators.tables import create_table_if_absent, enforce_not_null
 from layerflow.sources.landing import read_landed_lines
-from layerflow.streaming.sinks import run_available
+from layerflow.streaming.sinks import create_batch_table, run_available, write_batch
 
 SILVER_DDL = (
     ", ".join(f"`{f}` string" for f in SILVER_FIELDS)
@@ -60,16 +60,13 @@ def check_silver_arguments(landing_path: str, silver_table: str, checkpoint_loca
 def bronze_to_silver(
     spark: SparkSession, landing_path: str, silver_table: str, checkpoint_location: str,
     quarantine_table: str | None = None, keep_history: bool = False, silver_location: str | None = None,
-    max_files_per_trigger: int | None = None, fail_after_append: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Runs the silver stream over every landed file not yet processed, then stops.
-
-    ``fail_after_append`` makes the run fail after its first append and before the
-    batch commits, to show that the replay adds nothing."""
+    """Runs the silver stream over every landed file not yet processed, then stops."""
     check_silver_arguments(landing_path, silver_table, checkpoint_location)
     create_table_if_absent(spark, silver_table, SILVER_DDL, silver_location)
     if quarantine_table:
-        create_table_if_absent(
+        create_batch_table(
             spark, quarantine_table,
             "source_file string, year string, month string, day string, line_no int, value string, "
             "error_reason string, ingestion_time timestamp",
@@ -83,15 +80,13 @@ def bronze_to_silver(
                 bad = batch.where(line_kind(strip_bom("value")) == "bad").withColumns(
                     {"error_reason": F.lit("json_parse_error"), "ingestion_time": F.current_timestamp()}
                 )
-                bad.select(*spark.table(quarantine_table).columns).write.mode("append").insertInto(quarantine_table)
+                write_batch(bad, quarantine_table, checkpoint_location, batch_id)
             rows = silver_rows(batch, keep_history)
             if not keep_history:
                 spark.catalog.refreshTable(silver_table)
                 rows = new_rows_anti_join(rows, spark.table(silver_table), ["id"])
             rows = enforce_not_null(rows, REQUIRED, silver_table)
             merge_insert_batch(spark, rows, silver_table, ["id", "row_hash"])
-            if fail_after_append:
-                raise RuntimeError("failure injected after the append")
         finally:
             batch.unpersist()
 

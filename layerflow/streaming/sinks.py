@@ -6,12 +6,17 @@ plain catalog table that batch readers and table streams can read.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from layerflow.operators.merge import merge_insert_batch
 from layerflow.operators.tables import create_table_if_absent
+from layerflow.sources.schemas import column_ddl
+
+BATCH = "stream_batch"
 
 
 def run_available(writer, checkpoint_location: str, query_name: str | None = None) -> StreamingQuery:
@@ -28,6 +33,24 @@ def run_available(writer, checkpoint_location: str, query_name: str | None = Non
     return q
 
 
+def create_batch_table(spark: SparkSession, table: str, columns: str) -> None:
+    """Creates a table for ``write_batch`` unless it exists."""
+    create_table_if_absent(spark, table, f"{columns}, {BATCH} string", partition_by=[BATCH])
+
+
+def write_batch(rows: DataFrame, table: str, checkpoint_location: str, batch_id: int) -> None:
+    """Writes a micro-batch into its own partition of ``table``, so a replay after a failure replaces
+    its rows instead of adding them again.  The partition column ``stream_batch`` names the stream, by
+    its checkpoint, and the batch; a column of that name in ``rows`` is dropped."""
+    rows = rows.drop(BATCH)
+    create_batch_table(rows.sparkSession, table, column_ddl(rows.schema, not_null=False))
+    columns = [c for c in rows.sparkSession.table(table).columns if c != BATCH]
+    name = f"{hashlib.sha256(checkpoint_location.encode()).hexdigest()[:16]}-{batch_id}"
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH} = '{name}') SELECT * FROM {{rows}}", rows=rows.select(*columns)
+    )
+
+
 def merge_insert_stream(
     df: DataFrame, target_table: str, join_cols: str | list[str], checkpoint_location: str,
     query_name: str | None = None, output_mode: str = "update",
@@ -49,15 +72,12 @@ def quarantine_stream(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Appends every incoming row with ``error_reason`` and ``ingestion_time`` (the
-    micro-batch's time) to the quarantine table.  The checkpoint keeps a rerun over
-    the same files from adding them again."""
-    spark = bad_lines.sparkSession
+    micro-batch's time) to the quarantine table.  Neither a rerun over the same files
+    nor a replayed batch adds them again."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumns({"error_reason": F.lit(reason), "ingestion_time": F.current_timestamp()})
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-        create_table_if_absent(spark, quarantine_table, cols)
-        rows.select(*spark.table(quarantine_table).columns).write.mode("append").insertInto(quarantine_table)
+        write_batch(rows, quarantine_table, checkpoint_location, batch_id)
 
     return run_available(bad_lines.writeStream.foreachBatch(append), checkpoint_location, query_name)
 
@@ -96,15 +116,13 @@ def metrics_stream(
 
 def append_stream(df: DataFrame, target_table: str, checkpoint_location: str, query_name: str | None = None,
                   output_mode: str = "append", with_batch_id: bool = False) -> StreamingQuery:
-    """Appends every micro-batch to a catalog table (created from the stream's
-    columns on first use).  With ``with_batch_id`` a ``batch_id`` column is added."""
+    """Appends every micro-batch once to a catalog table (created from the stream's
+    columns on first use), also when a batch is replayed.  With ``with_batch_id`` a ``batch_id`` column is added."""
     spark = df.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) if with_batch_id else batch
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-        create_table_if_absent(spark, target_table, cols)
-        rows.select(*spark.table(target_table).columns).write.mode("append").insertInto(target_table)
+        write_batch(rows, target_table, checkpoint_location, batch_id)
 
     writer = df.writeStream.outputMode(output_mode).foreachBatch(append)
     q = run_available(writer, checkpoint_location, query_name)

@@ -1,8 +1,11 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from layerflow.plans import gold, silver
+from layerflow.plans.pages import land_records
+from layerflow.streaming import sinks
 from layerflow.workspace import new_run_folder, unique_name
 
 
@@ -54,19 +57,59 @@ def test_history_keeps_each_version_once(spark):
     assert got == [("a", "A"), ("a", "A2"), ("b", "B"), ("c", "C")]
 
 
-def test_replay_after_failure_adds_nothing(spark):
+def failing_after(function):
+    def run(*args):
+        function(*args)
+        raise RuntimeError("stopped after the write")
+
+    return run
+
+
+def test_replay_after_failure_adds_nothing(spark, monkeypatch):
     root = new_run_folder(spark, "test")
     table = f"{unique_name('t')}.replay"
+    bad = f"{unique_name('t')}.bad"
     _land(root, "01", DROP_1)
-    try:
-        silver.bronze_to_silver(spark, f"{root}/landing", table, f"{root}/chk", fail_after_append=True)
-    except Exception:
-        pass
-    silver.bronze_to_silver(spark, f"{root}/landing", table, f"{root}/chk")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after the write"):
+        patch.setattr(silver, "merge_insert_batch", failing_after(silver.merge_insert_batch))
+        silver.bronze_to_silver(spark, f"{root}/landing", table, f"{root}/chk", quarantine_table=bad)
+    assert spark.table(bad).count() == 1
+    silver.bronze_to_silver(spark, f"{root}/landing", table, f"{root}/chk", quarantine_table=bad)
+    assert spark.table(bad).count() == 1
     assert spark.table(table).count() == 2
     assert spark.table(table).select(F.countDistinct("id")).first()[0] == 2
 
 
+@pytest.mark.parametrize("sink", [sinks.append_stream, sinks.quarantine_stream])
+def test_replayed_appends_add_nothing(spark, monkeypatch, sink):
+    root, table = new_run_folder(spark, "test"), f"{unique_name('t')}.appended"
+
+    def add_and_run(ids):
+        if ids:
+            spark.createDataFrame([(i,) for i in ids], "id string").write.mode("append").parquet(f"{root}/in")
+        sink(spark.readStream.schema("id string").parquet(f"{root}/in"), table, f"{root}/chk")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after the write"):
+        patch.setattr(sinks, "write_batch", failing_after(sinks.write_batch))
+        add_and_run(["a", "a", None])
+    add_and_run([])
+    add_and_run(["a", "b"])
+    spark.catalog.refreshTable(table)
+    assert sorted(str(r.id) for r in spark.table(table).collect()) == ["None", "a", "a", "a", "b"]
+
+
+def test_rerun_without_records_empties_its_day_only(spark):
+    root = new_run_folder(spark, "test")
+    parts = "year string, month string, day string"
+    days = spark.createDataFrame([("2025", "03", "01"), ("2025", "03", "02")], parts)
+    schema = f"{parts}, page_no int, item_no int, json string"
+    rows = [("2025", "03", d, 1, i, f'{{"id": "{d}{i}"}}') for d in ("01", "02") for i in (1, 0)]
+    land_records(spark.createDataFrame(rows, schema), days, root)
+    land_records(spark.createDataFrame([], schema), days.where("day = '02'"), root)
+    left = [r.value for r in spark.read.text(root).collect()]
+    assert left == ['{"id": "010"}', '{"id": "011"}', ""] or left == ["", '{"id": "010"}', '{"id": "011"}']
+
+
 def test_gold_tells_empty_states_from_null(spark):
     from layerflow.plans import gold
 
