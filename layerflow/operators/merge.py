@@ -25,10 +25,13 @@ def new_rows_anti_join(source: DataFrame, target: DataFrame, join_cols: str | li
     kept.  Only the key columns of the target are read.
 
     Rows with a NULL key bypass the join, so they neither meet in one join task nor
-    cost a lookup.  The target's keys are joined as they are: without an aggregate between
+    cost a lookup.  If the schema rules NULL keys out, the source is read only once.  The target's keys are joined as they are: without an aggregate between
     shuffle and join, adaptive skew-join handling can split a hot key.
     """
     keys = _keys(join_cols)
+    nullable = [k for k in keys if source.schema[k].nullable]
+    if not nullable:
+        return source.join(target.select(*keys), keys, "left_anti")
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()

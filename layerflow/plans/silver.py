@@ -3,9 +3,8 @@
 Each micro-batch parses the new lines, sends lines that are not JSON objects to
 quarantine, adds the audit columns and the change hash, drops records without an
 id, keeps each id's earliest record by (folder date, file, line), and merges the
-result into silver insert-only on (id, row_hash).  By default silver holds one
-version per id (the first one seen); with ``keep_history`` it holds one row per
-distinct (id, row_hash).
+result into silver insert-only.  By default silver holds one version per id (the
+first one seen); with ``keep_history`` it holds one row per distinct (id, row_hash).
 
 Choosing the earliest record uses ``min_by`` (a partial aggregate), and ids already
 in silver are removed with an anti join against silver's key columns, so the
@@ -21,9 +20,9 @@ from pyspark.sql import functions as F
 from layerflow.functions.feed import DATE_PARTS, SILVER_FIELDS, line_kind, parse_records, strip_bom
 from layerflow.functions.hashing import row_hash_of
 from layerflow.operators.aggregates import earliest_per_key
-from layerflow.operators.merge import merge_insert_batch, new_rows_anti_join
+from layerflow.operators.merge import merge_insert_batch
 from layerflow.operators.tables import create_table_if_absent, enforce_not_null
-from layerflow.sources.landing import read_landed_lines
+from layerflow.sources.landing import read_landed_lines, with_line_order
 from layerflow.streaming.sinks import create_batch_table, run_available, write_batch
 
 SILVER_DDL = (
@@ -36,14 +35,16 @@ REQUIRED = ["ingestion_time", "source_file", "row_hash"]
 
 def silver_rows(lines: DataFrame, keep_history: bool = False) -> DataFrame:
     """Silver candidates of a batch of landed lines (source_file, year, month, day,
-    line_no, value): one row per id (or per id and hash), the earliest one."""
-    recs = parse_records(lines, keep=["source_file", *DATE_PARTS, "line_no"])
+    split_start, line_order, value): one row per id (or per id and hash), the earliest one."""
+    place = [*DATE_PARTS, "source_file", "split_start", "line_order"]
+    recs = parse_records(lines, keep=place)
     recs = recs.where(F.col("id").isNotNull()).withColumns({
         "row_hash": row_hash_of(SILVER_FIELDS + ["_rescued_data"]),
         "ingestion_time": F.current_timestamp(),
     })
     keys = ["id", "row_hash"] if keep_history else ["id"]
-    earliest = earliest_per_key(recs, keys, [*DATE_PARTS, "source_file", "line_no"])
+    # The id is never NULL here; coalesce states it in the schema, which spares the merge a second pass.
+    earliest = earliest_per_key(recs, keys, place).withColumn("id", F.coalesce("id", F.lit("")))
     return earliest.select(*SILVER_COLUMNS)
 
 
@@ -68,27 +69,20 @@ def bronze_to_silver(
     if quarantine_table:
         create_batch_table(
             spark, quarantine_table,
-            "source_file string, year string, month string, day string, line_no int, value string, "
+            "source_file string, year string, month string, day string, split_start bigint, value string, "
             "error_reason string, ingestion_time timestamp",
         )
     lines = read_landed_lines(spark, landing_path, stream=True, max_files_per_trigger=max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if quarantine_table:
-                bad = batch.where(line_kind(strip_bom("value")) == "bad").withColumns(
-                    {"error_reason": F.lit("json_parse_error"), "ingestion_time": F.current_timestamp()}
-                )
-                write_batch(bad, quarantine_table, checkpoint_location, batch_id)
-            rows = silver_rows(batch, keep_history)
-            if not keep_history:
-                spark.catalog.refreshTable(silver_table)
-                rows = new_rows_anti_join(rows, spark.table(silver_table), ["id"])
-            rows = enforce_not_null(rows, REQUIRED, silver_table)
-            merge_insert_batch(spark, rows, silver_table, ["id", "row_hash"])
-        finally:
-            batch.unpersist()
+        if quarantine_table:
+            bad = batch.where(line_kind(strip_bom("value")) == "bad").withColumns(
+                {"error_reason": F.lit("json_parse_error"), "ingestion_time": F.current_timestamp()}
+            )
+            write_batch(bad, quarantine_table, checkpoint_location, batch_id)
+        rows = enforce_not_null(silver_rows(with_line_order(batch), keep_history), REQUIRED, silver_table)
+        # A new id is new with any hash, so one join decides in both forms.
+        merge_insert_batch(spark, rows, silver_table, ["id", "row_hash"] if keep_history else ["id"])
 
     run_available(lines.writeStream.foreachBatch(process), checkpoint_location)
     spark.catalog.refreshTable(silver_table)

@@ -11,33 +11,30 @@ from layerflow.functions.feed import DATE_PARTS, FEED_FIELDS, is_one_value, line
 _PARTITIONS_AS_TEXT = ", ".join(f"{p} string" for p in DATE_PARTS)
 
 
-def _text_reader(spark: SparkSession, stream: bool, max_files_per_trigger: int | None):
-    reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("wholetext", "true").schema(f"value string, {_PARTITIONS_AS_TEXT}")
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader
-
-
 def read_landed_lines(
     spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Every line of every landed file, with its position.
+    """Every line of every landed file.
 
     Columns: source_file (full path), year, month, day (folder text, never retyped),
-    line_no (0-based), value (the line as landed).  Each file is read whole by one
-    task so that line numbers are exact; landed files are one API day each, so
-    their size is bounded by the feed, not by the history.
+    split_start (byte offset of the part of the file that holds the line) and value (the
+    line as landed, but for a byte-order mark that begins a file).  Spark reads large files in parts, so
+    a file's size is not limited by one task; ``with_line_order`` keeps track of the order of lines.
     """
-    files = _text_reader(spark, stream, max_files_per_trigger).load(path)
-    files = files.select(F.col("_metadata.file_path").alias("source_file"), *DATE_PARTS, "value")
-    exploded = files.select(
-        "source_file", *DATE_PARTS, F.posexplode(F.split("value", "\n", -1)).alias("line_no", "value"),
-        F.size(F.split("value", "\n", -1)).alias("_n"),
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("text").option("lineSep", "\n").schema(f"value string, {_PARTITIONS_AS_TEXT}")
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).select(
+        F.col("_metadata.file_path").alias("source_file"), *DATE_PARTS,
+        F.col("_metadata.file_block_start").alias("split_start"), "value",
     )
-    # A final newline ends the last line; it does not start an empty one.
-    ends_file = (F.col("line_no") == F.col("_n") - 1) & (F.col("value") == "")
-    return exploded.where(~ends_file).select("source_file", *DATE_PARTS, F.col("line_no").cast("int"), "value")
+
+
+def with_line_order(lines: DataFrame) -> DataFrame:
+    """Adds ``line_order``.  Lines just read, before any shuffle, are in file order when sorted
+    by source_file, split_start and line_order.  In a stream, call this on each micro-batch."""
+    return lines.withColumn("line_order", F.monotonically_increasing_id())
 
 
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from layerflow.functions.feed import DATE_PARTS, SILVER_FIELDS
+from layerflow.functions.feed import DATE_PARTS
 
 
 def read_stream(
@@ -64,6 +64,3 @@ def load_or_save_schema(spark: SparkSession, schema_location: str, infer) -> Str
     finally:
         out.close()
     return schema
-
-
-SILVER_RECORD_FIELDS = SILVER_FIELDS

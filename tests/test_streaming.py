@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from layerflow.plans import gold, silver
 from layerflow.plans.pages import land_records
+from layerflow.sources.landing import read_landed_lines
 from layerflow.streaming import sinks
 from layerflow.workspace import new_run_folder, unique_name
 
@@ -122,3 +123,17 @@ def test_gold_tells_empty_states_from_null(spark):
         target = f"{name}_{str(insert_only).lower()}"
         gold.silver_to_gold(spark, silver, target, f"{root}/{target}", insert_only=insert_only, gold_location=f"{root}/t{target}")
         assert {(r.state, r.total) for r in spark.table(target).collect()} == {("", 2), (None, 1), ("Ohio", 1)}
+
+
+def test_earliest_record_of_a_file_read_in_parts(spark):
+    root, table = new_run_folder(spark, "test"), f"{unique_name('t')}.parts"
+    _land(root, "01", [f'{{"id": "{i % 7}", "name": "{i}"}}' for i in range(5000)])
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4096")
+    try:
+        assert read_landed_lines(spark, f"{root}/landing").select("split_start").distinct().count() > 10
+        silver.bronze_to_silver(spark, f"{root}/landing", table, f"{root}/chk")
+    finally:
+        spark.conf.set(setting, before)
+    assert {(r.id, r.name) for r in spark.table(table).collect()} == {(str(i), str(i)) for i in range(7)}
