@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.functions.cleaning import phone_digit_count
+from layerflow.operators.tables import create_table_if_absent
+from layerflow.sources.schemas import column_ddl
 
 
 def exact_repeats(df: DataFrame, copies: str = "copies") -> DataFrame:
@@ -55,16 +57,13 @@ def split_valid(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFram
     return valid, rejected
 
 
+def append_rows(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Appends rows to a table, which is created on first use and laid out like them."""
+    create_table_if_absent(spark, table, column_ddl(rows.schema, not_null=False))
+    rows.select(*spark.table(table).columns).write.mode("append").insertInto(table)
+    spark.catalog.refreshTable(table)
+
+
 def quarantine(spark: SparkSession, rejected: DataFrame, quarantine_table: str, now: Column | None = None) -> None:
-    """Appends rejected rows, with ``error_reason`` and ``ingestion_time``, to the
-    quarantine table (created on first use, laid out like the rows)."""
-    now = F.current_timestamp() if now is None else now
-    rows = rejected.withColumn("ingestion_time", now)
-    if not spark.catalog.tableExists(quarantine_table):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-        from layerflow.operators.tables import create_table_if_absent
-
-        create_table_if_absent(spark, quarantine_table, cols)
-    target_cols = spark.table(quarantine_table).columns
-    rows.select(*target_cols).write.mode("append").insertInto(quarantine_table)
-    spark.catalog.refreshTable(quarantine_table)
+    """Appends rejected rows, with ``error_reason`` and ``ingestion_time``, to the quarantine table."""
+    append_rows(spark, rejected.withColumn("ingestion_time", F.current_timestamp() if now is None else now), quarantine_table)

@@ -60,10 +60,6 @@ def replace_table(
     return location
 
 
-def table_column_ddl(spark: SparkSession, table_name: str) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in spark.table(table_name).schema.fields]
-
-
 def enforce_not_null(df: DataFrame, required: list[str], table_name: str = "table") -> DataFrame:
     """Fails the write, at run time, when a required column holds NULL."""
     checked = {}

@@ -60,24 +60,58 @@ def daily_drop_diff(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
         df.where(F.col(key).isNotNull())
         .groupBy(*parts, key)
         .agg(F.array_sort(F.collect_set(version_signature(fields))).alias("sig"))
-        .join(F.broadcast(folders.select(*parts, "idx")), parts)
-        .select("idx", key, "sig")
+        .join(folders.select(*parts, "idx"), parts)
     )
-    cur = keyed.alias("c")
-    prev = keyed.select((F.col("idx") + 1).alias("idx"), key, F.col("sig").alias("psig")).alias("p")
-    pair = cur.join(prev, ["idx", key], "full_outer")
-    transitions = pair.groupBy("idx").agg(
-        F.count(F.when(F.col("sig").isNotNull(), 1)).alias("distinct_ids"),
-        F.count(F.when(F.col("sig").isNull(), 1)).alias("missing_ids"),
-        F.count(F.when(F.col("sig").isNotNull() & F.col("psig").isNotNull() & (F.col("sig") != F.col("psig")), 1)).alias("changed_ids"),
+    # A key has one row per folder here, so the window per key is small.
+    w = Window.partitionBy(key).orderBy("idx")
+    neighbours = keyed.select(
+        "idx", "sig", F.lag("idx").over(w).alias("before"), F.lag("sig").over(w).alias("old"), F.lead("idx").over(w).alias("after")
     )
-    first_seen = keyed.groupBy(key).agg(F.min("idx").alias("idx")).groupBy("idx").agg(F.count(F.lit(1)).alias("new_ids"))
-    out = (
-        folders.join(transitions, "idx", "left")
-        .join(first_seen, "idx", "left")
-        .select(
-            *parts, "rows",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("distinct_ids", "new_ids", "missing_ids", "changed_ids")],
-        )
+    next_idx = F.col("idx") + 1
+    here = F.struct(
+        "idx", F.lit(1).alias("distinct_ids"), F.col("before").isNull().cast("int").alias("new_ids"), F.lit(0).alias("missing_ids"),
+        F.coalesce((F.col("before") + 1 == F.col("idx")) & (F.col("old") != F.col("sig")), F.lit(False)).cast("int").alias("changed_ids"),
     )
-    return out
+    following = F.struct(
+        next_idx.alias("idx"), F.lit(0).alias("distinct_ids"), F.lit(0).alias("new_ids"),
+        F.coalesce(F.col("after") != next_idx, F.lit(True)).cast("int").alias("missing_ids"), F.lit(0).alias("changed_ids"),
+    )
+    counts = ["distinct_ids", "new_ids", "missing_ids", "changed_ids"]
+    per_idx = neighbours.select(F.inline(F.array(here, following))).groupBy("idx").agg(*[F.sum(c).alias(c) for c in counts])
+    return folders.join(per_idx, "idx", "left").select(
+        *parts, "rows", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+
+
+def presence_spans(df: DataFrame, key: str, day: str, max_gap: int) -> DataFrame:
+    """When each non-NULL key was present: one row per series of days in which it is never absent
+    for more than ``max_gap`` days in a row.  Only days on which ``df`` has any row count."""
+    # One row per day of the calendar, so numbering them in one window is cheap.
+    days = df.groupBy(day).agg(F.count(F.lit(1)).alias("rows")).select(
+        day, F.row_number().over(Window.orderBy(day)).alias("day_no"), F.count(F.lit(1)).over(Window.partitionBy()).alias("last_no")
+    )
+    present = df.where(F.col(key).isNotNull()).select(key, day).distinct().join(days, day)
+    w = Window.partitionBy(key).orderBy("day_no")
+    begins = F.coalesce(F.col("day_no") - F.lag("day_no").over(w) - 1 > max_gap, F.lit(True))
+    numbered = present.withColumn("begins", begins.cast("int")).withColumn("span_no", F.sum("begins").over(w).cast("int"))
+    length = F.max("day_no") - F.min("day_no") + 1
+    return numbered.groupBy(key, "span_no").agg(
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("days_present"),
+        (length - F.count(F.lit(1))).alias("days_absent"), (F.max("last_no") - F.max("day_no") <= max_gap).alias("still_listed"),
+    )
+
+
+def field_changes(df: DataFrame, key: str, fields: list[str], order: list[str], keep: list[str]) -> DataFrame:
+    """One row for every field in which a row differs from the row before it with the same key:
+    the ``keep`` columns of the later row, ``field``, the key, ``old_value`` and ``new_value``.
+    NULL equals only NULL; rows with a NULL key are left out.  A key's rows are sorted in one
+    task, on disk if need be, as each one depends on the one before."""
+    values = F.struct(*fields)
+    before = df.where(F.col(key).isNotNull()).select(
+        key, *keep, values.alias("new"), F.lag(values).over(Window.partitionBy(key).orderBy(*order)).alias("old")
+    )
+    pairs = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col("old")[f].alias("old_value"), F.col("new")[f].alias("new_value")) for f in fields
+    ])
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return before.where(F.col("old").isNotNull()).select(key, *keep, F.inline(changed))

@@ -15,6 +15,7 @@ from layerflow.functions.dates import brasilia_date, folder_date
 from layerflow.functions.feed import DATE_PARTS, VERSION_FIELDS
 from layerflow.operators import aggregates, clusters, quality, transforms, versions
 from layerflow.sources.tables import read_table
+from layerflow.workspace import unique_name
 
 RECORDS = "feed_records"
 
@@ -171,20 +172,22 @@ def brewery_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return out.where(F.col("cluster_size") >= 2)
 
 
-def validation_quarantine(spark: SparkSession, tables_dir: str, quarantine_table: str | None = None) -> DataFrame:
-    """Rows without an id go to a quarantine table with a reason; the rest stay valid.
-    Returns the quarantine table after the run."""
-    from layerflow.workspace import new_run_folder, unique_name
+def listing_spans(spark: SparkSession, tables_dir: str, max_gap: int = 3) -> DataFrame:
+    """When each brewery was in the directory, with absences of up to ``max_gap`` landed days bridged."""
+    return versions.presence_spans(records(spark, tables_dir).select("id", folder_date().alias("day")), "id", "day", max_gap)
 
-    name = quarantine_table or f"{unique_name('control')}.quarantine"
-    valid, rejected = quality.split_valid(records(spark, tables_dir), ["id"])
-    if not spark.catalog.tableExists(name):
-        from layerflow.operators.tables import create_table_if_absent
 
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rejected.schema.fields)
-        create_table_if_absent(spark, name, cols + ", ingestion_time timestamp", new_run_folder(spark, "quarantine"))
-    quality.quarantine(spark, rejected, name)
-    return spark.table(name)
+def validation_quarantine(
+    spark: SparkSession, tables_dir: str, quarantine_table: str | None = None, valid_table: str | None = None
+) -> DataFrame:
+    """Rows without an id go to a quarantine table with a reason; the rest go on to ``valid_table``,
+    which later steps read.  Returns the quarantine table after the run."""
+    names = unique_name("control")
+    quarantine_table, valid_table = quarantine_table or f"{names}.quarantine", valid_table or f"{names}.valid"
+    valid, rejected = quality.split_valid(records(spark, tables_dir), ["id"])
+    quality.append_rows(spark, valid, valid_table)
+    quality.quarantine(spark, rejected, quarantine_table)
+    return spark.table(quarantine_table)
 
 
 # DuckDB statements that state the same results over the same tables; tests compare
@@ -280,3 +283,14 @@ WITH d AS (SELECT {_FOLDER_DATE_SQL} AS landing_date,
 SELECT landing_date, fetch_date, CAST(landing_date - fetch_date AS INTEGER) AS days_late, count(*) AS rows
 FROM d WHERE landing_date > fetch_date GROUP BY landing_date, fetch_date
 """
+
+LISTING_SPANS_SQL = f"""
+WITH seen AS (SELECT DISTINCT id, {_FOLDER_DATE_SQL} AS day FROM feed_records),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT DISTINCT day FROM seen)),
+p AS (SELECT id, day, n FROM seen JOIN days USING (day) WHERE id IS NOT NULL),
+starts AS (SELECT id, n FROM p WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.id = p.id AND q.n BETWEEN p.n - 4 AND p.n - 1)),
+spans AS (SELECT p.*, (SELECT count(*) FROM starts s WHERE s.id = p.id AND s.n <= p.n) AS span_no FROM p)
+SELECT id, CAST(span_no AS INTEGER) AS span_no, min(day) AS first_day, max(day) AS last_day, count(*) AS days_present,
+       max(n) - min(n) + 1 - count(*) AS days_absent, (SELECT max(n) FROM days) - max(n) <= 3 AS still_listed
+FROM spans GROUP BY id, span_no
+"""

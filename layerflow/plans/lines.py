@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.dates import folder_date
 from layerflow.functions.feed import (
-    FEED_FIELDS, SILVER_FIELDS, fields_as_text, line_kind, object_keys, rescued_by_schema, rescued_outside, strip_bom,
+    FEED_FIELDS, SILVER_FIELDS, VERSION_FIELDS, fields_as_text, line_kind, object_keys, parse_records, rescued_by_schema,
+    rescued_outside, strip_bom,
 )
 from layerflow.functions.hashing import row_hash_of
+from layerflow.operators.versions import field_changes
 from layerflow.sources.schemas import declaration_from_rows, load_declared_schema
 from layerflow.sources.tables import read_table
 
@@ -44,6 +46,15 @@ def rescued_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.select("line_id", rescued_by_schema(F.col("c"), declared).alias("_rescued_data"))
 
 
+def field_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a brewery's fields between two landed records in a row, also back to an earlier value."""
+    recs = parse_records(lines(spark, tables_dir)).withColumn("changed_on", folder_date())
+    changes = field_changes(
+        recs, "id", VERSION_FIELDS, ["changed_on", "source_file", "line_no", "line_id"], ["line_id", "changed_on"]
+    )
+    return changes.select("line_id", "field", "id", "old_value", "new_value", "changed_on")
+
+
 def landing_file_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, blank, records, bad, repeated lines and records
     without an id.  lines = blank + records + bad."""

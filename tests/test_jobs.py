@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerflow.plans import catalog, chain, daily, directory, lines, pages
+from layerflow.workspace import unique_name
 from tests.oracle import assert_same, duck_rows
 
 CHECKED = [
@@ -10,7 +11,7 @@ CHECKED = [
     (directory, "standardize_dates"), (directory, "late_data_filter"), (directory, "grouped_metrics"),
     (directory, "state_counts_by_day"), (directory, "shared_phone_report"), (directory, "change_history"),
     (directory, "daily_drop_diff"), (directory, "quality_report_by_day"), (directory, "exact_repeat_rows"),
-    (directory, "late_arrival_report"), (lines, "landing_file_accounting"), (pages, "page_fetch_audit"),
+    (directory, "late_arrival_report"), (directory, "listing_spans"), (lines, "landing_file_accounting"), (pages, "page_fetch_audit"),
     (catalog, "layer_schema_diff"), (catalog, "create_table_if_absent"), (catalog, "not_null_constraint"),
     (catalog, "partitioned_table"),
 ]
@@ -69,3 +70,42 @@ def test_row_hash_and_rescued_cover_every_record(spark, tables_dir):
     assert n == lines.rescued_data(spark, tables_dir).count()
     _, acc = duck_rows(tables_dir, "SELECT sum(records) FROM (" + lines.LANDING_FILE_ACCOUNTING_SQL + ")")
     assert n == acc[0][0]
+
+
+def test_field_changes_lead_from_first_to_last_record(spark, data_dir):
+    from layerflow.functions.feed import VERSION_FIELDS, parse_records
+
+    odd = f"{data_dir}/odd"
+    order = lambda r: (r.year, r.month, r.day, r.source_file, r.line_no, r.line_id)
+    by_id = {}
+    for r in sorted(parse_records(lines.lines(spark, odd)).collect(), key=order):
+        if r.id is not None:
+            by_id.setdefault(r.id, []).append(r)
+    expected = {
+        (new.line_id, f, new.id, old[f], new[f])
+        for rows in by_id.values() for old, new in zip(rows, rows[1:]) for f in VERSION_FIELDS if old[f] != new[f]
+    }
+    got = [tuple(r)[:5] for r in lines.field_change_log(spark, odd).collect()]
+    assert expected and len(got) == len(expected) and set(got) == expected
+
+
+def test_validation_splits_all_rows(spark, data_dir):
+    odd, name = f"{data_dir}/odd", unique_name("checked")
+    rejected = directory.validation_quarantine(spark, odd, f"{name}.bad", f"{name}.good")
+    rows = directory.records(spark, odd)
+    assert rejected.count() == rows.where("id IS NULL").count() > 0
+    assert rejected.where("error_reason IS NULL OR ingestion_time IS NULL").isEmpty()
+    good = spark.table(f"{name}.good")
+    assert good.exceptAll(rows.where("id IS NOT NULL")).isEmpty() and good.count() == rows.where("id IS NOT NULL").count()
+
+
+def test_latest_version_has_the_latest_time(spark, data_dir):
+    odd = f"{data_dir}/odd"
+    got = directory.latest_version_per_id(spark, odd)
+    _, expected = duck_rows(odd, "SELECT id, max(fetched_at) AS last_seen FROM feed_records WHERE id IS NOT NULL GROUP BY id")
+    assert got.count() == len(expected)
+    landed = directory.records(spark, odd).select("id", F.col("fetched_at").alias("last_seen"), "name", "state", "phone")
+    assert got.select("id", "last_seen", "name", "state", "phone").join(
+        landed.distinct().withColumn("found", F.lit(1)), ["id", "last_seen"], "left_anti").isEmpty()
+    assert directory.state_type_counts(spark, odd).agg(F.sum("breweries")).first()[0] == len(expected)
+    assert directory.cleaned_contacts(spark, odd).select("id").distinct().count() == len(expected)
