@@ -32,7 +32,20 @@ class Model:
 
     def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
         self.languages, self.words, self.grams = languages, words, grams
-        self.seen: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Clears the scores of the words met so far."""
+        self.rows: dict[str, int] = {}
+        self.scores = np.zeros((1024, len(self.languages)))
+
+    def row_of(self, word: str) -> int:
+        """Adds a word to ``scores``; returns its row."""
+        row = self.rows[word] = len(self.rows)
+        if row == len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        self.scores[row] = self.of_word(word)
+        return row
 
     def of_word(self, word: str) -> np.ndarray:
         if word in self.words:
@@ -48,13 +61,11 @@ class Model:
         counts = Counter(WORD.findall((text or "").lower()))
         if not counts or not self.languages:
             return "und", 0.0
-        if len(self.seen) > 500_000:
-            self.seen.clear()
-        total = np.zeros(len(self.languages))
-        for word, n in counts.items():
-            if (score := self.seen.get(word)) is None:
-                score = self.seen[word] = self.of_word(word)
-            total += n * score
+        if len(self.rows) > 500_000:
+            self.forget()
+        rows = [self.rows[w] if w in self.rows else self.row_of(w) for w in counts]
+        # Summed row by row, so that languages with equal scores have equal sums.
+        total = (self.scores[rows] * np.fromiter(counts.values(), float)[:, None]).sum(axis=0)
         share = np.exp(total - total.max())
         return self.languages[int(total.argmax())], float(1 / share.sum())
 
