@@ -256,21 +256,43 @@ def test_line_groups_match_all_pairs(spark):
             texts.append(" ".join(words))
     texts.append(" ".join(sorted(texts[0].split(" "))))
     docs = spark.createDataFrame([(i, t, "a", "b") for i, t in enumerate(texts)], DOCS)
-    split = lines.split_lines(docs)
-    prints = {r.same: r.print for r in lines.with_simhash(split).collect()}
+    split = lines.split_lines(docs).select("same", "line").distinct()
     words = {r.same: r.line for r in split.collect()}
     linked = [
-        (a, b) for a in prints for b in prints
-        if a < b and bin((prints[a] ^ prints[b]) & (1 << 64) - 1).count("1") <= 3
-        and edit_distance(words[a], words[b]) <= 0.2 * max(len(words[a]), len(words[b]))
+        (a, b) for a in words for b in words
+        if a < b and edit_distance(words[a], words[b]) <= 0.2 * max(len(words[a]), len(words[b]))
     ]
-    expected = smallest(prints, linked)
+    expected = smallest(words, linked)
     ends = {x for pair in linked for x in pair}
-    rows = spark.createDataFrame(list(prints.items()), "same bigint, print bigint")
-    got = {r["same"]: r.component for r in lines.similar_groups(rows, split).collect()}
+    got = {r["same"]: r.component for r in lines.similar_groups(split).collect()}
     assert len(linked) > 20 and got == {x: expected[x] for x in ends}
 
 
+def test_near_lines_of_any_length_are_found(spark):
+    """Each line has one copy: with one changed word, with as many as the similarity allows, or with changed letters."""
+    rng = random.Random(10)
+    word = lambda n: "".join(rng.choices("etaoinshrdlu", k=n))
+    rows, kinds = [], []
+    for size in (5, 8, 12, 20, 27, 35, 50):
+        for kind in ("one word", "words", "letters") * 20:
+            old = [word(rng.randrange(2, 9)) for _ in range(size)]
+            text, new = " ".join(old), old[:]
+            left = len(text) // 5
+            for at in rng.sample(range(size), size):
+                if len(old[at]) <= left and kind != "letters":
+                    new[at], left = word(len(old[at])), left - len(old[at])
+                    if kind == "one word":
+                        break
+            places = rng.sample(range(len(text)), len(text) // 12 if kind == "letters" else 0)
+            changed = "".join("x" if i in places else c for i, c in enumerate(" ".join(new)))
+            rows += [(2 * len(kinds), text), (2 * len(kinds) + 1, changed)]
+            kinds.append(kind)
+    removed = {r.doc_id for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    found = Counter(kind for i, kind in enumerate(kinds) if 2 * i + 1 in removed)
+    assert not any(i % 2 == 0 for i in removed)
+    assert found["one word"] >= 139 and found["words"] >= 137 and found["letters"] >= 133, found  # of 140 each
+
+
 @pytest.mark.parametrize("block", [1 << 21, 600])
 def test_repeated_bytes_match_counts(spark, docs, none, monkeypatch, block):
     length = 60
