@@ -3,7 +3,9 @@
 The benchmark's passages become TF-IDF vectors, with document frequencies counted over the
 whole corpus.  A randomised SVD, whose products with the matrix are summed over partitions, gives a
 latent space in which every document is searched: overlapping windows of its words are
-projected, and windows whose cosine with a passage is high enough become candidates.  A
+projected, and windows whose cosine with a passage is high enough become candidates.  So do
+windows with enough of a passage's rarest words, or with the rarest of its answer: whatever else
+they hold, no window that would pass the check below goes without one of the two.  A
 candidate is verified by the longest common subsequence of words: it is a copy if that has at
 least 0.8 of the passage's words, and a paraphrase if it has at least half of them and
 the window also holds the answer, which is the passage's last sentence.
@@ -27,6 +29,7 @@ from layerflow.workspace import SavedTable, ship_library
 
 WORD = re.compile(r"\w+")
 FEWEST = 8
+RARE = 3  # rare words that a window must share with a passage
 COPY, PARAPHRASE, CANDIDATE = 0.8, 0.5, 0.6
 PAIRS = "doc_id bigint, item_id bigint, cosine double, overlap double, kind string"
 
@@ -123,14 +126,51 @@ class Search:
         while low <= sizes.max():
             high = 2 * low
             if len(own := np.flatnonzero((sizes >= low) & (sizes < high))):
-                self.windows.append((high + low // 2, low // 2, own))
+                self.windows.append((high + low // 2, low // 2, own, self.rare_words(own, idf)))
             low = high
 
+    def rare_words(self, own: np.ndarray, idf: dict[str, float]) -> tuple[np.ndarray, ...]:
+        """Two tests for each passage: words with weights, and the least sum that a leak's window has of them.
+        A copy lacks a fifth of the passage at most, so it has ``RARE`` of any fifth and ``RARE`` words more; a
+        paraphrase has all words of the answer."""
+        entries, least = [], []
+        for i in own:
+            _, n, places, answer = self.items[i]
+            missing, total = int(n * (1 - COPY) + 1e-9), 0
+            for word in sorted(places, key=lambda w: (-idf[w], w)):
+                if total >= missing + RARE:
+                    break
+                entries.append((self.place[word], len(least), places[word].bit_count()))
+                total += places[word].bit_count()
+            least.append(total - missing)
+            rarest = sorted(answer, key=lambda w: (-idf[w], w))[:RARE]
+            entries += [(self.place[word], len(least), 1) for word in rarest]
+            least.append(len(rarest))
+        word, test, weight = np.array(sorted(entries), np.int64).T
+        return np.searchsorted(word, np.arange(len(idf) + 1)), test, weight, np.array(least)
+
+    def with_rare_words(self, at: np.ndarray, step: int, size: int, windows: int, rare: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """The windows and passages (places in the windows' own list) that pass one of the tests."""
+        first, test, weight, least = rare
+        here = np.flatnonzero((at >= 0) & (first[at + 1] > first[at]))
+        held = np.unique(here // step * len(first) + at[here])
+        window, word = held // len(first), held % len(first)
+        window = (window[:, None] - np.arange(size // step)).ravel()
+        word = np.repeat(word, size // step)
+        inside = (window >= 0) & (window < windows)
+        held = np.unique(window[inside] * len(first) + word[inside])
+        window, word = held // len(first), held % len(first)
+        times = first[word + 1] - first[word]
+        entry = np.repeat(first[word] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        found, which = np.unique(np.repeat(window, times) * len(least) + test[entry], return_inverse=True)
+        found = found[np.bincount(which, weight[entry], len(found)) >= least[found % len(least)]]
+        return found // len(least), found % len(least) // 2
+
     def of_text(self, text: str | None) -> list[tuple]:
         words = words_of(text)
         best: dict[int, tuple] = {}
         for start in range(0, len(words), 1 << 14):  # very long texts in parts that overlap by the longest window
-            self.of_words(words[start : start + (1 << 14) + max(w for w, _, _ in self.windows)], best)
+            self.of_words(words[start : start + (1 << 14) + max(w for w, *_ in self.windows)], best)
         return list(best.values())
 
     def of_words(self, words: list[str], best: dict[int, tuple]) -> None:
@@ -138,12 +178,14 @@ class Search:
         before = np.r_[0, np.cumsum(at >= 0)]
         sums = np.zeros((before[-1] + 1, self.terms.shape[1]), np.float32)
         np.cumsum(self.terms[at[at >= 0]], axis=0, out=sums[1:])
-        for size, step, own in self.windows:
+        for size, step, own, rare in self.windows:
             starts = np.arange(0, max(1, len(words) - size + step), step)
             held = sums[before[np.minimum(starts + size, len(words))]] - sums[before[starts]]
             norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", held, held)), 1e-6)
             cosine = held @ self.latent[own].T / norms[:, None]
-            for w, i in zip(*np.nonzero(cosine >= CANDIDATE)):
+            candidates = cosine >= CANDIDATE
+            candidates[self.with_rare_words(at, step, size, len(starts), rare)] = True
+            for w, i in zip(*np.nonzero(candidates)):
                 item_id, n, places, answer = self.items[own[i]]
                 some = words[starts[w] : starts[w] + size]
                 if sum(places[x].bit_count() for x in places.keys() & set(some)) < PARAPHRASE * n:

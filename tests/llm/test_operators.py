@@ -209,6 +209,22 @@ def test_leaks_are_found_copied_and_paraphrased(spark, none):
     assert leaks.find_leaks(none, benchmark).count() == leaks.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_among_the_benchmarks_own_words(spark):
+    """Each document has one passage, copied or with half of its words, between words of other passages."""
+    rng = random.Random(11)
+    text = lambda n: " ".join(f"v{int(400 * rng.random() ** 2)}" for _ in range(n))
+    items = [(i, text(rng.randrange(8, 50)) + ". " + text(4)) for i in range(120)]
+    rows = []
+    for i, passage in items:
+        words = passage.split(" ")
+        changed = set(rng.sample(range(len(words) - 4), len(words) // 2 if i % 2 else 0))
+        planted = " ".join("other" if at in changed else w for at, w in enumerate(words))
+        rows.append((i, f"{text(200)} {planted} {text(200)}"))
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    got = Counter("paraphrase" if r.doc_id % 2 else "copy" for r in found.collect() if r.doc_id == r.item_id)
+    assert got == {"copy": 60, "paraphrase": 60}
+
+
 def test_common_subsequence_matches_table():
     rng = random.Random(6)
     for _ in range(50):
