@@ -2,7 +2,7 @@
 
 A text of up to ``chunk_chars`` characters is one chunk: split into pre-tokens and
 encoded where it lies.  A longer text is cut into overlapping chunks that different
-tasks split and encode in parallel.  A chunk starts in the middle of a pre-token at
+tasks split and encode in parallel, once for all copies of the text.  A chunk starts in the middle of a pre-token at
 worst, and its boundaries fall in step with those of the chunk before it somewhere in
 their overlap; there the two are stitched, so the ids equal those of the text in one
 piece.  If an overlap has no common boundary (one pre-token that is longer than the
@@ -83,6 +83,20 @@ def stitch(chunks: list[tuple[bytes, bytes, bytes]]) -> bytes | None:
     return b"".join(out)
 
 
+def chunks_of(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
+    """(digest, start, part, last): the chunks of each distinct ``text``, however many rows have it."""
+    start = F.col("start")
+    return (
+        texts.groupBy(F.sha2("text", 256).alias("digest")).agg(F.first("text").alias("text"))
+        .select("text", "digest", F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars))).alias("start"))
+        .select(
+            "digest", start.cast("bigint").alias("start"),
+            F.substring("text", start + 1, F.lit(chunk_chars + overlap)).alias("part"),
+            (start + chunk_chars >= F.length("text")).alias("last"),
+        )
+    )
+
+
 def encode(
     docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "token_ids",
     pattern: str = SPLIT_PATTERN, chunk_chars: int = 1 << 16, overlap: int = 1 << 10,
@@ -109,25 +123,14 @@ def encode(
             yield pd.DataFrame(made, columns=["ids", "head", "tail"]).assign(digest=rows["digest"], start=rows["start"])
 
     def each_text(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = rows.sort_values("start").drop_duplicates("start")
+        parts = rows.sort_values("start")
         found = stitch(list(parts[["ids", "head", "tail"]].itertuples(index=False, name=None)))
         return pd.DataFrame({"digest": rows["digest"][:1], "stitched": [found]})
 
     text = docs[text_col]
     length = F.coalesce(F.length(text), F.lit(0))
     short = docs.where(length <= chunk_chars).withColumn(ids_col, whole(F.coalesce(text, F.lit(""))))
-    start = F.col("start")
-    chunks = (
-        docs.where(length > chunk_chars)
-        .select(text.alias("text"), F.sha2(text, 256).alias("digest"))
-        .select("text", "digest", F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars))).alias("start"))
-        .select(
-            "digest", start.cast("bigint").alias("start"),
-            F.substring("text", start + 1, F.lit(chunk_chars + overlap)).alias("part"),
-            (start + chunk_chars >= F.length("text")).alias("last"),
-        )
-        .repartition("digest", "start")
-    )
+    chunks = chunks_of(docs.where(length > chunk_chars).select(text.alias("text")), chunk_chars, overlap).repartition("digest", "start")
     stitched = (
         chunks.mapInPandas(each_chunk, "ids binary, head binary, tail binary, digest string, start bigint")
         .groupBy("digest").applyInPandas(each_text, "digest string, stitched binary")

@@ -89,6 +89,13 @@ def test_encoding_equals_whole_text_and_decodes(spark, docs, none, chunk):
     assert bpe.encode(none, VOCABULARY).count() == 0
 
 
+def test_copies_of_a_long_text_are_cut_once(spark):
+    texts = spark.createDataFrame([("long text " * 100,)] * 50 + [("other text " * 100,)], "text string")
+    chunks = bpe.chunks_of(texts, 300, 60).collect()
+    assert sorted(r.start for r in chunks) == [0, 0, 300, 300, 600, 600, 900, 900]
+    assert {len(r.part) for r in chunks if not r.last} == {360}
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>\r\n\r\nx", "<p>é</p>\r\n\r\nx", "", None, "other", "WARC/1.1\r\n\r\n"]
     pages = [(i, None if i == 4 else f"http://a/{i}\r\n", h) for i, h in enumerate(html)]
