@@ -9,7 +9,7 @@ whole-stage code generation and runs wherever the lines are partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 16 business fields of a feed record, in the order the feed lists them.
@@ -41,12 +41,6 @@ def is_blank(clean: Column) -> Column:
     return clean.rlike(r"(?U)^\s*$")
 
 
-def object_keys(clean: Column) -> Column:
-    """Top-level keys of a JSON object in line order; NULL when the text is not one object."""
-    whole_object = clean.rlike(r"(?s)^\s*\{.*\}\s*$")
-    return F.when(whole_object, F.json_object_keys(clean))
-
-
 def is_one_value(clean: Column) -> Column:
     """Whether the text is exactly one JSON value: as the first element of an array, it leaves
     one other element, and nothing before or after it."""
@@ -54,47 +48,61 @@ def is_one_value(clean: Column) -> Column:
     return F.coalesce(F.size(listed) == 2, F.lit(False))
 
 
+# Stands before a number that is parsed as text.  Where a line holds the character itself, it is doubled.
+MARK = "\uf8ff"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+JSON_NUMBER = f"^{_NUMBER}$"
+
+
+def mark_numbers(clean: Column) -> Column:
+    """JSON text with each number as a marked string, so that parsing keeps it as written at any depth."""
+    holds_mark = clean.contains(MARK) | clean.rlike(r"(?i)\\uf8ff")
+    doubled = F.regexp_replace(F.replace(clean, F.lit(MARK), F.lit(MARK * 2)), r"(?i)(?<!\\)((?:\\\\)*)\\uf8ff", "$1" + MARK * 2)
+    between = rf'\G([^"\-0-9]*+(?:{_STRING}[^"\-0-9]*+)*+)'
+    return F.regexp_replace(F.when(holds_mark, doubled).otherwise(clean), rf"(?s){between}({_NUMBER})(?![-+.\w])", f'$1"{MARK}$2"')
+
+
 def quote_numbers(clean: Column) -> Column:
     """JSON text with its numbers as strings, so that parsing keeps them as written."""
-    number = r'\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-    return F.regexp_replace(clean, number, '$1"$2"')
+    return F.replace(mark_numbers(clean), F.lit(MARK), F.lit(""))
 
 
-def _as_written(quoted: Column, plain: Column) -> Column:
-    """A value's text: scalars with numbers as written, arrays and objects as they are."""
-    return F.when(plain.startswith("[") | plain.startswith("{"), plain).otherwise(quoted)
+def unmark_numbers(value: Column) -> Column:
+    """The text of a parsed value with its numbers as they were written."""
+    bare = F.regexp_replace(F.regexp_replace(value, f'"{MARK}([-0-9][^"]*)"', "$1"), f"^{MARK}(?!{MARK})", "")
+    return F.when(value.contains(MARK), F.replace(bare, F.lit(MARK * 2), F.lit(MARK))).otherwise(value)
 
 
-def _texts_of(clean: Column, keys: Column) -> Column:
-    """The text of the values of some top-level keys, whatever characters the keys hold."""
-    quoted, plain = (F.from_json(c, "map<string,string>") for c in (quote_numbers(clean), clean))
-    return F.transform(keys, lambda k: _as_written(F.element_at(quoted, k), F.element_at(plain, k)))
+def record_of(clean: Column) -> Column:
+    """The record of a line, parsed once: an array with one map from top-level keys, in line order, to the text of their
+    values, or an empty array if the line isn't one JSON object.  Strings are decoded, numbers and booleans are as
+    written, nested values are compact JSON and null is NULL."""
+    last = f'{MARK}end'  # proves that the list ends where it should
+    listed = F.from_json(
+        F.concat(F.lit("["), mark_numbers(clean), F.lit(f',{{"{last}":""}}]')), "array<map<string,string>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    kept = F.transform(F.array(listed), lambda r: F.when(
+        clean.rlike(r"^\s*\{") & (F.size(r) == 2) & F.map_contains_key(F.get(r, F.lit(1)), last), F.transform_values(F.get(r, F.lit(0)), lambda _k, v: unmark_numbers(v))
+    ))
+    return F.filter(kept, lambda r: r.isNotNull())
 
 
 def line_kind(clean: Column) -> Column:
     """'blank', 'record' or 'bad' for a line whose BOM is already removed."""
     return (
         F.when(clean.isNull() | is_blank(clean), F.lit("blank"))
-        .when(object_keys(clean).isNotNull() & is_one_value(clean), F.lit("record"))
+        .when(F.size(record_of(clean)) == 1, F.lit("record"))
         .otherwise(F.lit("bad"))
     )
 
 
-def fields_as_text(clean: Column, fields: list[str] = FEED_FIELDS) -> Column:
-    """Struct of the given top-level fields as text: strings decoded, numbers and
-    booleans as written, nested values as compact JSON, null or missing as NULL."""
-    ddl = ", ".join(f"`{f}` string" for f in fields)
-    quoted, plain = F.from_json(quote_numbers(clean), ddl), F.from_json(clean, ddl)
-    return F.struct(*[_as_written(quoted[f], plain[f]).alias(f) for f in fields])
-
-
-def rescued_outside(clean: Column, known: list[str] = FEED_FIELDS) -> Column:
-    """Keys outside ``known`` as a compact JSON object of their text values, in line
-    order; NULL when every key is known.  Nested values are kept as compact JSON."""
-    known_arr = F.array(*[F.lit(k) for k in known])
-    extra = F.array_distinct(F.filter(object_keys(clean), lambda k: ~F.array_contains(known_arr, k)))
-    values = _texts_of(clean, extra)
-    return F.when(F.size(extra) > 0, F.to_json(F.map_from_arrays(extra, values)))
+def rescued_outside(record: Column, known: list[str] = FEED_FIELDS) -> Column:
+    """Keys of a record (see ``record_of``) outside ``known`` as a compact JSON object of their text values, in line
+    order; NULL when every key is known."""
+    extra = F.map_filter(record, lambda k, _v: ~k.isin(known))
+    return F.when(F.size(extra) > 0, F.to_json(extra))
 
 
 def json_kinds(clean: Column) -> Column:
@@ -104,8 +112,8 @@ def json_kinds(clean: Column) -> Column:
     return F.transform_values(as_variants, lambda _k, v: F.schema_of_variant(v))
 
 
-def rescued_by_schema(clean: Column, declared: dict[str, str]) -> Column:
-    """Keys whose non-null value does not fit the declared columns, as a compact JSON
+def rescued_by_schema(record: Column, kinds: Column, declared: dict[str, str]) -> Column:
+    """Keys of a record (see ``record_of``; ``kinds`` as from ``json_kinds``) whose non-null value does not fit the declared columns, as a compact JSON
     object of their text in line order; NULL when nothing is rescued.
 
     A key is rescued when it is undeclared, or its value does not fit the declared
@@ -114,7 +122,6 @@ def rescued_by_schema(clean: Column, declared: dict[str, str]) -> Column:
     names = list(declared)
     name_arr = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
     types = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(declared[n].lower()))])
-    kinds = json_kinds(clean)
 
     def rescued(k: Column) -> Column:
         kind = F.element_at(kinds, k)
@@ -128,26 +135,29 @@ def rescued_by_schema(clean: Column, declared: dict[str, str]) -> Column:
         )
         return (kind != "VOID") & misfit
 
-    keys = F.array_distinct(F.filter(object_keys(clean), rescued))
-    values = _texts_of(clean, keys)
-    return F.when(F.size(keys) > 0, F.to_json(F.map_from_arrays(keys, values)))
+    misfits = F.map_filter(record, lambda k, _v: rescued(k))
+    return F.when(F.size(misfits) > 0, F.to_json(misfits))
 
 
-def parse_records(lines, value_col: str = "value", keep: list[str] | None = None):
+def parse_records(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None, fields: list[str] = SILVER_FIELDS) -> DataFrame:
     """Records of a DataFrame of landed lines, in the silver record form.
 
-    Output columns: ``keep`` columns (default: all input columns but the value), the 16
-    feed fields as text in alphabetical order, then ``_rescued_data``.  Lines that are
+    Output columns: ``keep`` columns (default: all input columns but the value), ``fields`` as text (default: the 16
+    feed fields in alphabetical order), then ``_rescued_data``.  Lines that are
     not records are dropped.
     """
     keep = [c for c in lines.columns if c != value_col] if keep is None else keep
+    parsed = lines.select(*keep, F.explode(record_of(strip_bom(value_col))).alias("_record"))
+    return parsed.select(*keep, *[F.col("_record")[f].alias(f) for f in fields], rescued_outside(F.col("_record"), fields).alias("_rescued_data"))
+
+
+def with_records(lines: DataFrame, value_col: str = "value", fields: list[str] = SILVER_FIELDS) -> DataFrame:
+    """All lines with their ``line_kind``, and the fields of those that are records, parsed once.  Other lines have NULL
+    in every field."""
     clean = strip_bom(value_col)
-    parsed = lines.select(
-        *keep,
-        clean.alias("_clean"),
-    ).where(line_kind(F.col("_clean")) == "record")
+    parsed = lines.select("*", F.explode_outer(record_of(clean)).alias("_record"))
+    kind = F.when(F.col("_record").isNotNull(), "record").when(F.col(value_col).isNull() | is_blank(clean), "blank").otherwise("bad")
     return parsed.select(
-        *keep,
-        fields_as_text(F.col("_clean")).alias("_f"),
-        rescued_outside(F.col("_clean")).alias("_rescued_data"),
-    ).select(*keep, *[F.col("_f")[f].alias(f) for f in SILVER_FIELDS], "_rescued_data")
+        *lines.columns, kind.alias("line_kind"), *[F.col("_record")[f].alias(f) for f in fields],
+        rescued_outside(F.col("_record"), fields).alias("_rescued_data"),
+    )

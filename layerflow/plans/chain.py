@@ -15,16 +15,19 @@ from __future__ import annotations
 
 import inspect
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from layerflow.functions.feed import DATE_PARTS, SILVER_FIELDS, with_records
 from layerflow.operators import aggregates, merge, transforms
+from layerflow.operators.tables import create_table_if_absent
 from layerflow.sources import landing
 from layerflow.sources.tables import read_table
 from layerflow.streaming import readers, sinks, state
+from layerflow.workspace import new_run_folder, ship_library, unique_name
 
 
 class StepError(ValueError):
@@ -55,6 +58,24 @@ def _stream_read_table(spark: SparkSession, table: str):
     return readers.read_stream(spark, table=table)
 
 
+def _quarantine_bad_lines(df: DataFrame, quarantine_table: str, run: str) -> DataFrame:
+    """Writes the run's bad lines (``line_kind``) with a reason; a repeated run replaces its own."""
+    bad = df.where("line_kind = 'bad'").select(*DATE_PARTS, "value", F.lit("json_parse_error").alias("error_reason"))
+    sinks.write_batch(bad, quarantine_table, run, 0)
+    return bad
+
+
+def _ingest_metrics(df: DataFrame, partition_col: str, metrics_table: str, run: str) -> DataFrame:
+    """Writes the run's number of records for each value of a column; a repeated run replaces its own."""
+    counts = df.where("line_kind = 'record'").groupBy(*DATE_PARTS, partition_col).agg(F.count(F.lit(1)).alias("record_count"))
+    sinks.write_batch(counts, metrics_table, run, 0)
+    return counts
+
+
+def _merge_insert_batch(df: DataFrame, target_table: str, join_cols):
+    return merge.merge_insert_batch(df.sparkSession, df, target_table, join_cols)
+
+
 # The operators a step may name, by function name.
 OPERATORS: dict[str, Callable] = {
     "stream_read_path": _stream_read_path,
@@ -71,6 +92,9 @@ OPERATORS: dict[str, Callable] = {
     "dedup_by_key": _stream_or_batch_dedup,
     "new_rows_anti_join": merge.new_rows_anti_join,
     "merge_insert_stream": _merge_insert_stream,
+    "merge_insert_batch": _merge_insert_batch,
+    "quarantine_bad_lines": _quarantine_bad_lines,
+    "ingest_metrics": _ingest_metrics,
 }
 
 # Arguments holding paths, resolved against the chain's base folder when relative.
@@ -83,11 +107,11 @@ def _params(raw) -> dict:
     return json.loads(raw) if isinstance(raw, str) else dict(raw)
 
 
-def check_steps(steps: list[dict]) -> None:
+def check_steps(steps: list[dict], given: Collection[str] = ()) -> None:
     """Raises ``StepError`` for the first step that cannot run: an unknown function,
     an unknown or missing argument, an input no earlier step produces, or an
-    unsupported aggregate function."""
-    produced = {"spark"}
+    unsupported aggregate function.  ``given`` names results that are there from the start."""
+    produced = {"spark", *given}
     for step in sorted(steps, key=lambda s: s["step_no"]):
         no, fn_name = step["step_no"], str(step["function"]).strip()
         fn = OPERATORS.get(fn_name)
@@ -116,10 +140,10 @@ def check_steps(steps: list[dict]) -> None:
             produced.add(step["output"])
 
 
-def run_steps(spark: SparkSession, steps: list[dict], base_path: str | None = None) -> dict:
-    """Checks, then runs the steps in order; returns every named output."""
-    check_steps(steps)
-    results: dict = {"spark": spark}
+def run_steps(spark: SparkSession, steps: list[dict], base_path: str | None = None, given: dict | None = None) -> dict:
+    """Checks, then runs the steps in order; returns every named output.  Steps may also take ``given`` results."""
+    check_steps(steps, given or {})
+    results: dict = {"spark": spark, **(given or {})}
     for step in sorted(steps, key=lambda s: s["step_no"]):
         no, fn_name = step["step_no"], str(step["function"]).strip()
         kwargs = _params(step.get("params"))
@@ -161,10 +185,73 @@ def _check_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def step_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks every stored configuration (each one in its own task) and reports
     whether it can run, or its first failing step with the reason."""
-    from layerflow.workspace import ship_library
-
     ship_library(spark)
     configs = read_table(spark, tables_dir, "step_configs").select(
         "config_name", "step_no", "function", "params", "inputs", "output"
     )
     return configs.groupBy("config_name").applyInPandas(_check_group, CHECK_SCHEMA)
+
+
+def control_steps(namespace: str) -> list[dict]:
+    """The chain that ingests one landed day: bad lines to quarantine, metrics, and new breweries into the target."""
+    steps = [
+        ("quarantine_bad_lines", {"quarantine_table": f"{namespace}.quarantine"}, {"df": "lines", "run": "run"}, None),
+        ("ingest_metrics", {"partition_col": "state", "metrics_table": f"{namespace}.metrics"}, {"df": "lines", "run": "run"}, None),
+        ("require_not_null", {"columns": ["id"]}, {"df": "lines"}, "valid"),
+        ("dedup_by_key", {"merge_key": "id"}, {"df": "valid"}, "unique"),
+        ("merge_insert_batch", {"target_table": f"{namespace}.breweries", "join_cols": ["id"]}, {"df": "unique"}, None),
+    ]
+    return [
+        {"step_no": n, "function": f, "params": json.dumps(params), "inputs": json.dumps(inputs), "output": output}
+        for n, (f, params, inputs, output) in enumerate(steps, 1)
+    ]
+
+
+def control_chain(spark: SparkSession, tables_dir: str, namespace: str | None = None, runs: int = 1) -> DataFrame:
+    """Runs the control chain once for each landed day, in date order, and reports what each day brought.
+
+    All lines are parsed once, into one folder for each day.  Running again, also with ``runs``, changes no table."""
+    ns = namespace or unique_name("control")
+    create_table_if_absent(
+        spark, f"{ns}.breweries", ", ".join(f"{c} string" for c in [*SILVER_FIELDS, "_rescued_data", *DATE_PARTS])
+    )
+    path = new_run_folder(spark, "parsed-lines")
+    parsed = with_records(read_table(spark, tables_dir, "feed_lines").select(*DATE_PARTS, "value"))
+    parsed.repartition(*DATE_PARTS).write.partitionBy(*DATE_PARTS).parquet(path)
+    lines = spark.read.schema(parsed.schema).parquet(path)
+    days = [tuple(r) for r in lines.select(*DATE_PARTS).distinct().orderBy(*DATE_PARTS).collect()]
+    for _ in range(runs):
+        for year, month, day in days:
+            landed = lines.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+            run_steps(spark, control_steps(ns), given={"lines": landed, "run": f"{year}-{month}-{day}"})
+    for table in ("quarantine", "metrics", "breweries"):
+        spark.catalog.refreshTable(f"{ns}.{table}")
+    count = F.count(F.lit(1))
+    report = lines.groupBy(*DATE_PARTS).agg(F.count(F.when((F.col("line_kind") == "record") & F.col("id").isNull(), 1)).alias("rejected"))
+    parts = [
+        spark.table(f"{ns}.quarantine").groupBy(*DATE_PARTS).agg(count.alias("quarantined")),
+        spark.table(f"{ns}.metrics").groupBy(*DATE_PARTS).agg(F.sum("record_count").alias("records"), count.alias("metric_rows")),
+        spark.table(f"{ns}.breweries").groupBy(*DATE_PARTS).agg(count.alias("inserted")),
+    ]
+    for part in parts:
+        report = report.join(part, DATE_PARTS, "left")
+    numbers = ["quarantined", "records", "metric_rows", "rejected", "inserted"]
+    so_far = Window.orderBy(*DATE_PARTS).rowsBetween(Window.unboundedPreceding, 0)  # one row for each day
+    return report.fillna(0, numbers).select(*DATE_PARTS, *numbers, F.sum("inserted").over(so_far).alias("target_rows"))
+
+
+# DuckDB statement for the report of the control chain.
+CONTROL_CHAIN_SQL = """
+WITH l AS (SELECT year, month, day, CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS c FROM feed_lines),
+k AS (SELECT *, regexp_matches(c, '^\\s*$') AS blank, json_valid(c) AND starts_with(ltrim(c), '{') AS good FROM l),
+r AS (SELECT year, month, day, blank, good, json_extract_string(CASE WHEN good THEN c END, '$.id') AS id,
+             json_extract_string(CASE WHEN good THEN c END, '$.state') AS state FROM k),
+f AS (SELECT id, min((year, month, day)) AS first FROM r WHERE id IS NOT NULL GROUP BY id),
+n AS (SELECT first, count(*) AS inserted FROM f GROUP BY first),
+d AS (SELECT year, month, day, count(*) FILTER (WHERE NOT blank AND NOT good) AS quarantined, count(*) FILTER (WHERE good) AS records,
+        count(DISTINCT coalesce('s' || state, 'none')) FILTER (WHERE good) AS metric_rows,
+        count(*) FILTER (WHERE good AND id IS NULL) AS rejected FROM r GROUP BY year, month, day)
+SELECT year, month, day, quarantined, records, metric_rows, rejected, coalesce(inserted, 0) AS inserted,
+  CAST(sum(coalesce(inserted, 0)) OVER (ORDER BY year, month, day) AS BIGINT) AS target_rows
+FROM d LEFT JOIN n ON first = (year, month, day)
+"""

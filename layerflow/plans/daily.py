@@ -11,10 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerflow.functions.feed import DATE_PARTS
 from layerflow.plans.gold import silver_to_gold
 from layerflow.plans.pages import land_records, landed_days, landed_records
 from layerflow.plans.silver import bronze_to_silver
-from layerflow.workspace import new_run_folder, unique_name
+from layerflow.sources.landing import read_landed_lines
+from layerflow.workspace import SavedTable, new_run_folder, unique_name
+
+
+class DailyFlow:
+    """The landing folder, tables and checkpoints of one daily flow, and its stages."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str | None = None):
+        self.spark, self.root = spark, root or new_run_folder(spark, "daily")
+        ns = namespace or unique_name("brewery")
+        self.landing = f"{self.root}/landing"
+        self.silver, self.gold, self.quarantine = f"{ns}_silver.breweries", f"{ns}_gold.breweries_by_state", f"{ns}_control.quarantine"
+
+    def run(self, records: DataFrame, days: DataFrame) -> None:
+        """Lands the records of ``days``, then brings silver and gold up to date."""
+        land_records(records, days, self.landing)
+        bronze_to_silver(
+            self.spark, self.landing, self.silver, f"{self.root}/checkpoints/silver", quarantine_table=self.quarantine,
+            silver_location=f"{self.root}/tables/silver",
+        )
+        silver_to_gold(self.spark, self.silver, self.gold, f"{self.root}/checkpoints/gold", gold_location=f"{self.root}/tables/gold")
 
 
 def daily_refresh(
@@ -22,17 +43,48 @@ def daily_refresh(
     runs: int = 1,
 ) -> DataFrame:
     """Runs the daily flow ``runs`` times over the stored responses and returns gold."""
-    root = root or new_run_folder(spark, "daily")
-    ns = namespace or unique_name("brewery")
-    silver, gold, quarantine = f"{ns}_silver.breweries", f"{ns}_gold.breweries_by_state", f"{ns}_control.quarantine"
+    flow = DailyFlow(spark, root, namespace)
     for _ in range(runs):
-        land_records(landed_records(spark, tables_dir), landed_days(spark, tables_dir), f"{root}/landing")
-        bronze_to_silver(
-            spark, f"{root}/landing", silver, f"{root}/checkpoints/silver", quarantine_table=quarantine,
-            silver_location=f"{root}/tables/silver",
-        )
-        silver_to_gold(spark, silver, gold, f"{root}/checkpoints/gold", gold_location=f"{root}/tables/gold")
-    return spark.table(gold).select("state", F.col("total").cast("bigint"))
+        flow.run(landed_records(spark, tables_dir), landed_days(spark, tables_dir))
+    return spark.table(flow.gold).select("state", F.col("total").cast("bigint"))
+
+
+def stored_state(flow: DailyFlow) -> DataFrame:
+    """(item, rows, digest, files) of each landed day, silver and gold, as stored.  The digest adds up a hash of
+    each row, so it counts repeats and ignores order."""
+    spark = flow.spark
+
+    def summed(*columns: str) -> F.Column:
+        return F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("digest")
+
+    landed = read_landed_lines(spark, flow.landing)
+    state = landed.groupBy(F.concat_ws("-", *DATE_PARTS).alias("item")).agg(
+        F.count(F.when(F.col("value") != "", 1)).alias("rows"), summed("value"), F.array_sort(F.collect_set("source_file")).alias("files")
+    )
+    for item, table in (("silver", flow.silver), ("gold", flow.gold)):
+        rows = spark.table(table)
+        state = state.union(rows.agg(F.count(F.lit(1)).alias("rows"), summed(*rows.columns)).select(
+            F.lit(item).alias("item"), "rows", "digest", F.lit(None).cast("array<string>").alias("files")
+        ))
+    return SavedTable(state, "stored-state").df
+
+
+def landing_replay_check(spark: SparkSession, tables_dir: str, replay_until: str = "2025-04-14") -> DataFrame:
+    """Runs the daily flow, then one landed day again on the same responses, and compares what is stored before and after.
+
+    The day is the latest up to ``replay_until``, or the first.  ``rewritten`` tells which folders have new files."""
+    flow = DailyFlow(spark)
+    records, days = landed_records(spark, tables_dir), landed_days(spark, tables_dir)
+    flow.run(records, days)
+    before = stored_state(flow)
+    named = F.concat_ws("-", *DATE_PARTS)
+    latest, first = days.agg(F.max(F.when(named <= replay_until, named)), F.min(named)).first()
+    flow.run(records.where(named == (latest or first)), days.where(named == (latest or first)))
+    a, b = before.alias("a"), stored_state(flow).alias("b")
+    return a.join(b, "item", "full_outer").select(
+        "item", F.col("a.rows").alias("rows_before"), F.col("b.rows").alias("rows_after"), (F.col("a.files") != F.col("b.files")).alias("rewritten"),
+        (~F.col("a.digest").eqNullSafe(F.col("b.digest")) | ~F.col("a.rows").eqNullSafe(F.col("b.rows"))).alias("changed"),
+    )
 
 
 # DuckDB statement for gold after the daily flow: each kept run's records, earliest

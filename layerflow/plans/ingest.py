@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.functions.feed import DATE_PARTS, fields_as_text, line_kind, rescued_outside, strip_bom
+from layerflow.functions.feed import DATE_PARTS, line_kind, parse_records, strip_bom
 from layerflow.sources.landing import json_lines_scan, read_landed_lines
 from layerflow.streaming.readers import json_schema_as_text, load_or_save_schema
 from layerflow.streaming.sinks import BATCH, append_stream
@@ -24,10 +24,7 @@ def incremental_json_ingest(
     schema = load_or_save_schema(spark, schema_location, lambda: json_schema_as_text(spark, landing_path, fields))
     names = [f.name for f in schema.fields if f.name != "_rescued_data"]
     lines = read_landed_lines(spark, landing_path, stream=True)
-    clean = strip_bom("value")
-    recs = lines.where(line_kind(clean) == "record").select(
-        fields_as_text(clean, names).alias("f"), rescued_outside(clean, names).alias("_rescued_data"), *DATE_PARTS
-    ).select(*[F.col("f")[n].alias(n) for n in names], "_rescued_data", *DATE_PARTS)
+    recs = parse_records(lines, keep=DATE_PARTS, fields=names).select(*names, "_rescued_data", *DATE_PARTS)
     append_stream(recs, target_table, checkpoint_location)
     return spark.table(target_table).drop(BATCH)
 

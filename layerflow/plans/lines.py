@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.dates import folder_date
 from layerflow.functions.feed import (
-    FEED_FIELDS, SILVER_FIELDS, VERSION_FIELDS, fields_as_text, line_kind, object_keys, parse_records, rescued_by_schema,
-    rescued_outside, strip_bom,
+    FEED_FIELDS, SILVER_FIELDS, VERSION_FIELDS, json_kinds, line_kind, parse_records, record_of, rescued_by_schema, strip_bom,
 )
 from layerflow.functions.hashing import row_hash_of
 from layerflow.operators.versions import field_changes
@@ -27,11 +26,7 @@ def row_hash(spark: SparkSession, tables_dir: str, columns: list[str] | None = N
     """Change hash of every record line: MD5 of the silver business fields and the
     rescued fields joined by ``||`` (NULLs skipped).  ``columns`` may replace the
     default column list."""
-    clean = strip_bom("value")
-    recs = lines(spark, tables_dir).select("line_id", clean.alias("c")).where(line_kind(F.col("c")) == "record")
-    parsed = recs.select(
-        "line_id", fields_as_text(F.col("c")).alias("f"), rescued_outside(F.col("c")).alias("_rescued_data")
-    ).select("line_id", *[F.col("f")[x].alias(x) for x in FEED_FIELDS], "_rescued_data")
+    parsed = parse_records(lines(spark, tables_dir), keep=["line_id"])
     cols = columns if columns is not None else SILVER_FIELDS + ["_rescued_data"]
     return parsed.select("line_id", row_hash_of(cols).alias("row_hash"))
 
@@ -42,8 +37,8 @@ def rescued_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema, partition_by = load_declared_schema(decl)
     declared = {f.name: f.dataType.simpleString() for f in schema.fields if f.name not in partition_by}
     clean = strip_bom("value")
-    recs = lines(spark, tables_dir).select("line_id", clean.alias("c")).where(line_kind(F.col("c")) == "record")
-    return recs.select("line_id", rescued_by_schema(F.col("c"), declared).alias("_rescued_data"))
+    recs = lines(spark, tables_dir).select("line_id", json_kinds(clean).alias("kinds"), F.explode(record_of(clean)).alias("record"))
+    return recs.select("line_id", rescued_by_schema(F.col("record"), F.col("kinds"), declared).alias("_rescued_data"))
 
 
 def field_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +73,8 @@ def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     never found: how many records have it, and the first folder that had it."""
     clean = strip_bom("value")
     recs = lines(spark, tables_dir).select(
-        F.date_format(folder_date(), "yyyy-MM-dd").alias("folder"), object_keys(clean).alias("keys")
-    ).where(F.col("keys").isNotNull())
+        F.date_format(folder_date(), "yyyy-MM-dd").alias("folder"), F.explode(record_of(clean)).alias("record")
+    ).select("folder", F.map_keys("record").alias("keys"))
     # The number of records is one scalar; it is computed first and used as a literal.
     total = recs.count()
     found = (

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerflow.functions.dates import brasilia_date, date_parts
-from layerflow.functions.feed import DATE_PARTS, FEED_FIELDS
-from layerflow.operators.tables import write_partitioned
-from layerflow.sources.pages import body_records, distinct_responses, page_records
+from layerflow.functions.feed import DATE_PARTS, FEED_FIELDS, mark_numbers, unmark_numbers
+from layerflow.sources.pages import FEED_RECORD_DDL, answered_pages, body_records, distinct_responses, page_records
 from layerflow.sources.tables import read_table
+from layerflow.workspace import SavedTable, new_run_folder
 
 PAGES = "api_pages"
 
@@ -70,23 +70,26 @@ def kept_runs(resp: DataFrame) -> DataFrame:
     """The run that lands for each Brasília day: the latest-starting one.
     Columns: year, month, day, run_id."""
     runs = resp.select("run_id", "run_started_at").distinct().withColumn("d", brasilia_date(F.col("run_started_at")))
-    latest = runs.groupBy("d").agg(F.max_by("run_id", "run_started_at").alias("run_id"))
+    latest = runs.groupBy("d").agg(F.max(F.struct("run_started_at", "run_id"))["run_id"].alias("run_id"))
     return latest.select(*date_parts(F.col("d")), "run_id")
 
 
 def landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the runs that land, with their day folder, page and position, and
-    the record's own JSON text exactly as the body holds it."""
+    the record's own JSON text."""
     resp = distinct_responses(pages(spark, tables_dir))
     kept = kept_runs(resp)
-    ok = resp.where(F.col("status") == 200).join(kept, "run_id")
-    typed = body_records(F.col("body"))
-    raw = F.from_json(F.col("body"), "array<string>")
-    exploded = ok.where(typed.isNotNull()).select(
+    return records_to_land(resp.where(F.col("status") == 200).join(kept, "run_id"))
+
+
+def records_to_land(answers: DataFrame) -> DataFrame:
+    """The records of bodies (year, month, day, run_id, page_no, body) that are complete JSON arrays, typed and as text
+    with their numbers as written."""
+    raw = F.transform(F.from_json(mark_numbers(F.col("body")), "array<string>"), unmark_numbers)
+    exploded = answers.where(body_records(F.col("body")).isNotNull()).select(
         *DATE_PARTS, "run_id", "page_no", F.posexplode(raw).alias("item_no", "json")
     )
-    rec = F.from_json(F.col("json"), ", ".join(
-        f"`{f}` {'double' if f in ('longitude', 'latitude') else 'string'}" for f in FEED_FIELDS))
+    rec = F.from_json(F.col("json"), FEED_RECORD_DDL)
     return exploded.select(*DATE_PARTS, "run_id", "page_no", F.col("item_no").cast("int"), "json", rec.alias("r"))
 
 
@@ -115,8 +118,6 @@ def land_records(records: DataFrame, days: DataFrame, landing_path: str) -> None
 
 def feed_page_landing(spark: SparkSession, tables_dir: str, landing_path: str | None = None) -> DataFrame:
     """Lands the kept runs' records by Brasília day and returns the landed records."""
-    from layerflow.workspace import new_run_folder
-
     path = landing_path or new_run_folder(spark, "landing")
     recs = landed_records(spark, tables_dir)
     land_records(recs, landed_days(spark, tables_dir), path)
@@ -129,8 +130,6 @@ def feed_page_landing(spark: SparkSession, tables_dir: str, landing_path: str |
 def land_by_day(spark: SparkSession, tables_dir: str, landing_path: str | None = None) -> DataFrame:
     """Lands the kept runs by Brasília day and reports, per day folder, the run kept
     and its number of records (0 when it had none)."""
-    from layerflow.workspace import new_run_folder
-
     path = landing_path or new_run_folder(spark, "landing")
     recs = landed_records(spark, tables_dir)
     land_records(recs, landed_days(spark, tables_dir), path)
@@ -141,6 +140,38 @@ def land_by_day(spark: SparkSession, tables_dir: str, landing_path: str | None =
     )
 
 
+def land_fetched(fetched: DataFrame, landing_path: str) -> DataFrame:
+    """Lands fetched pages by the Brasília day of their run and reports every page.
+
+    ``fetched`` has a row for each page of each run: run_id, run_started_at, page_no, attempts, status and body (as from
+    ``answered_pages``, or from the paged feed reader with the run's columns added).  Of several runs of a day the
+    latest-starting one lands.  A page that failed or was cut short lands nothing and stops nothing.
+
+    Columns of the report: run_id, page_no, attempts, outcome ('landed', 'empty', 'cut' or 'failed'), records,
+    landing_date, and replaced, which tells whether a later run took the day's folder."""
+    fetched = SavedTable(fetched, "fetched-pages").df
+    kept = kept_runs(fetched)
+    answers = fetched.where(F.col("status") == 200).join(kept, "run_id")
+    land_records(records_to_land(answers), kept.select(*DATE_PARTS), landing_path)
+    size = F.size(body_records(F.col("body")))
+    report = fetched.select(
+        "run_id", "page_no", "attempts", "status", brasilia_date(F.col("run_started_at")).alias("landing_date"), size.alias("n")
+    ).join(kept.select("run_id", F.lit(True).alias("kept")), "run_id", "left")
+    outcome = (
+        F.when(F.coalesce(F.col("status") != 200, F.lit(True)), "failed").when(F.coalesce("n", F.lit(-1)) < 0, "cut")
+        .when(F.col("n") == 0, "empty").otherwise("landed")
+    )
+    return report.withColumn("outcome", outcome).select(
+        "run_id", "page_no", "attempts", "outcome", F.when(F.col("outcome") == "landed", F.col("n")).otherwise(0).cast("bigint").alias("records"),
+        "landing_date", F.col("kept").isNull().alias("replaced"),
+    )
+
+
+def fetch_and_land(spark: SparkSession, tables_dir: str, landing_path: str | None = None) -> DataFrame:
+    """Goes through every run's pages, asking again after failures, lands their records by day and reports each page."""
+    return land_fetched(answered_pages(pages(spark, tables_dir)), landing_path or new_run_folder(spark, "landing"))
+
+
 _OK_ARRAY_SQL = "json_valid(body) AND starts_with(ltrim(body), '[')"
 
 # DuckDB statement for the fetch-run audit.
@@ -212,3 +243,18 @@ SELECT strftime(k.d, '%Y') AS year, strftime(k.d, '%m') AS month, strftime(k.d,
        k.run_id, CAST(coalesce(c.records, 0) AS BIGINT) AS records
 FROM kept k LEFT JOIN counts c USING (run_id)
 """
+
+# DuckDB statement for the outcome of every page.
+FETCH_AND_LAND_SQL = f"""
+WITH {_ITEMS_SQL.split("ok AS")[0].rstrip().rstrip(",")},
+o AS (SELECT *, row_number() OVER (PARTITION BY run_id, page_no ORDER BY requested_at, page_id) AS k FROM r),
+f AS (SELECT run_id, page_no, min(k) FILTER (WHERE status = 200) AS first_ok, max(k) AS asked FROM o GROUP BY run_id, page_no),
+p AS (SELECT o.*, f.first_ok, {_OK_ARRAY_SQL} AS whole FROM o JOIN f USING (run_id, page_no) WHERE k = coalesce(first_ok, asked)),
+n AS (SELECT *, CASE WHEN first_ok IS NOT NULL AND whole THEN json_array_length(CASE WHEN whole THEN body END) END AS n,
+        CAST(timezone('UTC', run_started_at) - INTERVAL 3 HOUR AS DATE) AS landing_date FROM p),
+last AS (SELECT landing_date, max((run_started_at, run_id)) AS top FROM n GROUP BY landing_date)
+SELECT run_id, page_no, CAST(k AS INTEGER) AS attempts,
+  CASE WHEN first_ok IS NULL THEN 'failed' WHEN n IS NULL THEN 'cut' WHEN n = 0 THEN 'empty' ELSE 'landed' END AS outcome,
+  CAST(coalesce(n, 0) AS BIGINT) AS records, landing_date, (run_started_at, run_id) <> top AS replaced
+FROM n JOIN last USING (landing_date)
+"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from layerflow.functions.feed import DATE_PARTS, FEED_FIELDS, is_one_value, line_kind, quote_numbers, strip_bom
+from layerflow.functions.feed import (
+    DATE_PARTS, FEED_FIELDS, JSON_NUMBER, is_one_value, json_kinds, line_kind, quote_numbers, record_of, strip_bom,
+)
 
 _PARTITIONS_AS_TEXT = ", ".join(f"{p} string" for p in DATE_PARTS)
 
@@ -65,11 +67,15 @@ def json_lines_scan(spark: SparkSession, path: str, with_source_file: bool = Fal
             schema = schema.add(f, "string")
     clean = strip_bom("value")
     lines = read_landed_lines(spark, path)
-    records = lines.where(line_kind(clean) == "record").select(
-        F.from_json(quote_numbers(clean), schema).alias("r"), *DATE_PARTS, "source_file"
-    )
+    records = lines.select(F.explode(record_of(clean)).alias("r"), *DATE_PARTS, "source_file")
     audit = ["source_file"] if with_source_file else []
-    return records.select(*[F.col("r")[f].alias(f) for f in FEED_FIELDS + extra], *DATE_PARTS, *audit)
+
+    def value(name: str) -> Column:
+        text, data_type = F.col("r")[name], schema[name].dataType
+        nested = isinstance(data_type, (ArrayType, StructType))
+        return (F.from_json(quote_numbers(text), data_type) if nested else text).alias(name)
+
+    return records.select(*[value(f) for f in FEED_FIELDS + extra], *DATE_PARTS, *audit)
 
 
 def declared_schema_scan(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:
@@ -83,22 +89,17 @@ def declared_schema_scan(spark: SparkSession, path: str, schema: StructType, par
     lines = read_landed_lines(spark, path)
     clean = strip_bom("value")
     data_fields = [f for f in schema.fields if f.name not in partition_by]
-    as_text = F.from_json(quote_numbers(clean), ", ".join(f"`{f.name}` string" for f in data_fields))
-    kinds = F.from_json(clean, "map<string,variant>")
+    records = lines.select(F.explode(record_of(clean)).alias("r"), json_kinds(clean).alias("kinds"), *DATE_PARTS)
     cols = []
     for f in data_fields:
-        text = as_text[f.name]
-        kind = F.schema_of_variant(F.element_at(kinds, F.lit(f.name)))
-        dtype = f.dataType.simpleString()
+        text, kind, dtype = F.col("r")[f.name], F.col("kinds")[f.name], f.dataType.simpleString()
         if dtype == "double":
-            numeric = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
-            value = F.when(numeric | (kind == "STRING"), text.try_cast("double"))
+            value = F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))
         elif dtype == "string":
             value = F.when(~(kind.startswith("ARRAY") | kind.startswith("OBJECT") | (kind == "BOOLEAN")), text)
         else:
             value = text.try_cast(dtype)
         cols.append(value.cast(dtype).alias(f.name))
-    records = lines.where(line_kind(clean) == "record")
     return records.select(*cols, *[F.col(p).cast(schema[p].dataType).alias(p) for p in partition_by])
 
 

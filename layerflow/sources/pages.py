@@ -24,6 +24,22 @@ def distinct_responses(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
+def answered_pages(pages: DataFrame) -> DataFrame:
+    """What asking for each page of each run until it succeeds gives, from the stored responses.
+
+    The responses to a page, by time, answer successive attempts.  Columns: run_id, run_started_at, page_no, attempts (how
+    many were needed, or all if none succeeded), status and body of the last one used."""
+    order = F.struct("requested_at", "page_id")
+    asked = distinct_responses(pages)
+    page = ["run_id", "page_no"]
+    succeeded = asked.where(F.col("status") == 200).groupBy(*page).agg(F.min(order).alias("until"))
+    used = asked.join(succeeded, page, "left").where(F.col("until").isNull() | (order <= F.col("until")))
+    return used.groupBy(*page).agg(
+        F.min("run_started_at").alias("run_started_at"), F.count(F.lit(1)).cast("int").alias("attempts"),
+        F.max_by(F.struct("status", "body"), order).alias("last"),
+    ).select("run_id", "run_started_at", "page_no", "attempts", "last.*")
+
+
 def body_records(body) -> F.Column:
     """The records of a body as an array of structs; NULL unless the body is one
     complete JSON array."""

@@ -2,9 +2,10 @@
 
 Pages ``first``..``last`` of a URL template are split into ranges, one range per
 input partition, so executors fetch pages in parallel; each response body (a JSON
-array of records) becomes one row per record.  Requests are anonymous GETs with a
-timeout and a pause between requests within a partition.  An empty page gives no
-rows; an HTTP error fails the task (and Spark retries it, repeating its requests).
+array of records) becomes one row.  Requests are anonymous GETs with a
+timeout and a pause between requests within a partition.  A page that fails is asked for
+again, up to ``attempts`` times; one that never succeeds gives a row with its last status
+(NULL if there was no answer) and an empty body, and doesn't stop the others.
 Bodies are returned as text, so the records are parsed by Spark's own JSON
 functions (see ``records_of_pages``).
 
@@ -18,7 +19,9 @@ Usage::
 
 from __future__ import annotations
 
+import http.client
 import time
+import urllib.error
 import urllib.request
 
 from pyspark.sql import DataFrame
@@ -42,33 +45,42 @@ class PagedFeedReader(DataSourceReader):
         self.parts = max(1, min(int(options.get("partitions", 8)), self.last - self.first + 1))
         self.timeout = float(options.get("timeout_seconds", 100))
         self.pause = float(options.get("pause_seconds", 0.01))
+        self.attempts = max(1, int(options.get("attempts", 3)))
 
     def partitions(self):
         n = self.last - self.first + 1
         step = -(-n // self.parts)
         return [PageRange(a, min(a + step - 1, self.last)) for a in range(self.first, self.last + 1, step)]
 
+    def ask(self, page: int) -> tuple[int | None, str]:
+        """Status and body of one request."""
+        try:
+            with urllib.request.urlopen(self.url.format(page=page), timeout=self.timeout) as resp:
+                return getattr(resp, "status", None) or 200, resp.read().decode("utf-8")
+        except urllib.error.HTTPError as e:
+            return e.code, ""
+        except (OSError, http.client.HTTPException):  # no or half an answer
+            return None, ""
+
     def read(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
-            url = self.url.format(page=page)
-            with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                status = getattr(resp, "status", None) or 200
-                body = resp.read().decode("utf-8")
-            if status != 200:
-                raise RuntimeError(f"page {page}: HTTP {status}")
-            yield (page, status, body)
-            time.sleep(self.pause)
+            for attempt in range(1, self.attempts + 1):
+                status, body = self.ask(page)
+                time.sleep(self.pause * attempt)
+                if status == 200:
+                    break
+            yield (page, attempt, status, body)
 
 
 class PagedFeedSource(DataSource):
-    """Reads pages of a paged JSON feed: one row (page_no, status, body) per page."""
+    """Reads pages of a paged JSON feed: one row (page_no, attempts, status, body) per page."""
 
     @classmethod
     def name(cls) -> str:
         return "paged_feed"
 
     def schema(self) -> str:
-        return "page_no int, status int, body string"
+        return "page_no int, attempts int, status int, body string"
 
     def reader(self, schema) -> DataSourceReader:
         return PagedFeedReader(self.options)

@@ -88,28 +88,14 @@ def metrics_stream(
 ) -> StreamingQuery:
     """Per micro-batch, counts incoming records per value of ``partition_col`` and
     writes them, with the table name, batch id and batch time, to the metrics
-    table.  Rows are laid out by (table_name, batch_id) and written with dynamic
-    partition overwrite, so a replayed batch replaces its own rows."""
-    spark = records.sparkSession
+    table.  A replayed batch replaces its own rows, and only those of the same checkpoint."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(partition_col).agg(F.count(F.lit(1)).alias("record_count")).select(
             partition_col, "record_count", F.current_timestamp().alias("ingestion_time"),
+            F.lit(table_name).alias("table_name"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        key_type = batch.schema[partition_col].dataType.simpleString()
-        create_table_if_absent(
-            spark, metrics_table,
-            f"`{partition_col}` {key_type}, record_count bigint, ingestion_time timestamp, table_name string, batch_id bigint",
-            partition_by=["table_name", "batch_id"],
-        )
-        view = f"metrics_batch_{batch_id}_{abs(hash(metrics_table))}"
-        counts.createOrReplaceTempView(view)
-        quoted = table_name.replace("'", "''")
-        batch.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {metrics_table} PARTITION (table_name = '{quoted}', batch_id = {int(batch_id)}) "
-            f"SELECT `{partition_col}`, record_count, ingestion_time FROM {view}"
-        )
-        batch.sparkSession.catalog.dropTempView(view)
+        write_batch(counts, metrics_table, checkpoint_location, batch_id)
 
     return run_available(records.writeStream.foreachBatch(write), checkpoint_location, query_name)
 

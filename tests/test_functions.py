@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions import cleaning
 from layerflow.functions.dates import brasilia_date, utc_date
-from layerflow.functions.feed import line_kind, rescued_by_schema, rescued_outside, strip_bom
+from layerflow.functions.feed import json_kinds, line_kind, record_of, rescued_by_schema, rescued_outside, strip_bom
 from layerflow.functions.hashing import row_hash_of
 
 
@@ -75,7 +75,7 @@ def test_line_kind_matches_python_json(spark):
 
 def test_rescued_outside_keeps_line_order(spark):
     rows = [('{"id": "a", "tags": ["x", "y"], "updated_at": "2025-01-01"}',), ('{"id": "b"}',)]
-    got = _one(spark, rescued_outside(F.col("v")), rows, "v string")
+    got = _one(spark, rescued_outside(record_of(F.col("v"))[0]), rows, "v string")
     assert got[0] == '{"tags":"[\\"x\\",\\"y\\"]","updated_at":"2025-01-01"}'
     assert got[1] is None
 
@@ -84,7 +84,7 @@ def test_rescued_by_schema(spark):
     declared = {"id": "string", "longitude": "double"}
     rows = [('{"id": "a", "longitude": "12.5", "extra": 3, "gone": null}',), ('{"id": "b", "longitude": 1.5}',),
             ('{"id": ["x"], "longitude": true}',)]
-    got = _one(spark, rescued_by_schema(F.col("v"), declared), rows, "v string")
+    got = _one(spark, rescued_by_schema(record_of(F.col("v"))[0], json_kinds(F.col("v")), declared), rows, "v string")
     assert got[0] == '{"longitude":"12.5","extra":"3"}'
     assert got[1] is None
     assert got[2] == '{"id":"[\\"x\\"]","longitude":"true"}'
@@ -130,3 +130,16 @@ def test_lines_are_one_object_with_values_as_written(spark):
     )
     bodies = spark.createDataFrame([('{"message":"x"}',), ('[{"id":"a"}] junk',), ('[{"id":"a"}]',)], "body string")
     assert [r.n and len(r.n) for r in bodies.select(body_records("body").alias("n")).collect()] == [None, None, 1]
+
+
+def test_numbers_keep_their_text_at_any_depth(spark):
+    """Made-up lines, some with the character that marks numbers while a line is parsed."""
+    mark = "\uf8ff"
+    lines = {
+        '{"a":1.50,"l":[1.50,1e5,{"x":-0.10}],"o":{"y":1e5}}': {"a": "1.50", "l": '[1.50,1e5,{"x":-0.10}]', "o": '{"y":1e5}'},
+        f'{{"a":"{mark}12","b":["{mark}3",4.0]}}': {"a": f"{mark}12", "b": f'["{mark}3",4.0]'},
+        '{"a":"\\uf8ff1","b":"\\\\uf8ff1"}': {"a": f"{mark}1", "b": "\\uf8ff1"},
+        '{"a":01}': None, '{"a":NaN}': None, '{"a":1},{}] , {}': None,
+    }
+    got = _one(spark, record_of(F.col("v")), [(v,) for v in lines], "v string")
+    assert [r[0] if r else None for r in got] == list(lines.values())
