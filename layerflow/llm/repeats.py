@@ -9,8 +9,8 @@ ends of runs only; from there, matching statistics stream along the text, one by
 at each step.  Strings that match over ``length`` bytes are marked, and bytes that marked strings
 cover are removed.
 
-An anchor shared by more stretches than fit a block has its strings compared by digest across
-blocks.  Equal texts are indexed once and counted.  Matches never cross documents.  NULL is an
+An anchor shared by more stretches than fit a block is dealt to several blocks and tasks, and its strings are
+compared by digest across them.  Equal texts are indexed once and counted.  Matches never cross documents.  NULL is an
 empty text; texts shorter than ``length`` stay whole.
 """
 
@@ -27,6 +27,7 @@ from layerflow.sources.tables import read_table
 from layerflow.workspace import SavedTable, ship_library
 
 GRAM, PART, BLOCK_BYTES = 128, 1 << 22, 1 << 21
+SHARE = 4096  # stretches of one anchor that go to one task
 END = b"\xff"  # never part of UTF-8
 
 
@@ -168,7 +169,7 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
 
     def mark(batches):
         def out(rows, partial):
-            found, digests = mark_block(rows, length, partial)
+            found, digests = mark_block(rows, length, partial or bool(rows["dealt"].any()))
             yield pd.DataFrame(
                 [(*f, None, None) for f in found] + [(k, b, b + length, d, n) for d, k, b, n in digests],
                 columns=["key", "begin", "end", "digest", "n"],
@@ -181,9 +182,9 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
                 size = int((held["stretch"].map(len).cumsum() <= BLOCK_BYTES).sum()) + 1
                 cut_at = int(held["gram"].searchsorted(held["gram"].iloc[min(size, len(held) - 1)]))
                 if not cut_at:  # one anchor fills the block: its strings are compared across blocks
-                    if held["stretch"].map(len).sum() < 8 * BLOCK_BYTES:
+                    if len(held) == 1:
                         break
-                    cut_at, partial = len(held) - 1, True
+                    cut_at, partial = min(size, len(held) - 1), True
                 yield from out(held[:cut_at], partial)
                 partial = partial and held["gram"].iloc[cut_at - 1] == held["gram"].iloc[cut_at]
                 held = held[cut_at:].reset_index(drop=True)
@@ -192,14 +193,19 @@ def repeated_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
 
     long = docs.where(F.octet_length("text") >= length)
     found = SavedTable(long.mapInPandas(find, "key string, gram bigint, low bigint, high bigint"), "anchors").df
-    again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    again = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "gram", F.ceil(F.col("n") / SHARE).alias("shares")
+    )
     places = found.join(again, "gram").distinct().groupBy("key").agg(
-        F.collect_list(F.struct("gram", "low", "high")).alias("places")
+        F.collect_list(F.struct("gram", "low", "high", "shares")).alias("places")
     )
     texts = long.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     texts = SavedTable(texts.join(places, "key"), "repeating-texts").df
+    dealt = F.col("shares") > 1
+    # The share that a stretch of a common anchor goes to depends on its text alone.
+    share = F.pmod(F.xxhash64("key", "low"), "shares")
     stretches = texts.select("key", "copies", F.col("text").cast("binary").alias("bytes"), F.inline("places")).select(
-        "gram", "key", "low", "copies",
+        F.when(dealt, F.xxhash64("gram", share)).otherwise(F.col("gram")).alias("gram"), dealt.alias("dealt"), "key", "low", "copies",
         F.substring("bytes", (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low") + length).cast("int")).alias("stretch"),
     )
     marked = SavedTable(

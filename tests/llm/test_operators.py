@@ -362,3 +362,10 @@ def test_checksum_of_text(spark, docs):
 
     got = docs.select("text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("c")).collect()
     assert all(r.c == zlib.crc32((r.text or "").encode()) for r in got)
+
+
+def test_rows_with_one_id_keep_their_own_lines(spark):
+    rows = [(1, "first line here"), (1, "first line here\nonly in the second"), (2, "first line here\nother words")]
+    got = lines.dedup_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kept = [line for r in got for line in r.text.split("\n") if line]
+    assert sorted(kept) == ["first line here", "only in the second", "other words"]
