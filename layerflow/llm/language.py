@@ -12,11 +12,11 @@ with score 0.  Equal sums go to the language that comes first in the alphabet.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from layerflow.sources.tables import read_table
 from layerflow.workspace import SavedTable, ship_library
 
 LONGEST = 5
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 
 
 class Model:

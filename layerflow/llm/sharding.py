@@ -48,11 +48,12 @@ def write_shards(
         docs[id_col].alias("key"), record_size(docs[text_col]).alias("size"), F.struct(*docs.columns).alias("document"),
     )
     sizes = {r.shard: r.bytes for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
-    buckets = F.array(*[F.lit(1 + sizes.get(s, 0) // bucket_bytes) for s in range(shards)])
+    counts = [1 + sizes.get(s, 0) // bucket_bytes for s in range(shards)]
+    buckets = F.array(*map(F.lit, counts))
     deal = F.xxhash64(F.lit(seed), "key", F.monotonically_increasing_id())
     scattered = placed.select(
         "shard", F.pmod(deal, F.element_at(buckets, F.col("shard") + 1)).alias("bucket"), "document"
-    ).repartition("shard", "bucket")
+    ).repartition(sum(counts), "shard", "bucket")
     shuffled = scattered.groupBy("shard", "bucket").agg(F.shuffle(F.collect_list("document"), seed).alias("documents"))
     shuffled.select("shard", "bucket", F.posexplode("documents").alias("place", "document")).write.partitionBy(
         "shard"

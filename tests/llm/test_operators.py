@@ -124,9 +124,9 @@ def test_language_of_held_out_texts(spark, none):
     rows = [(" ".join(rng.choices(w, k=8)), k) for k, w in words.items() for _ in range(20)]
     model = language.train(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
     assert model.predict("ipsum lorem")[0] == "aa" and model.predict("szczyty wzgorze")[0] == "bb"
-    asked = spark.createDataFrame([("dolor",), (None,), ("12 !",)], "text string")
+    asked = spark.createDataFrame([("dolor",), (None,), ("12 !",), ("½ ² Ⅷ",)], "text string")
     got = [tuple(r.x) for r in asked.select(language.identify(spark, "text", model).alias("x")).collect()]
-    assert got[0][0] == "aa" and 0.5 < got[0][1] <= 1 and got[1:] == [("und", 0.0)] * 2
+    assert got[0][0] == "aa" and 0.5 < got[0][1] <= 1 and got[1:] == [("und", 0.0)] * 3
     assert language.train(none.withColumnRenamed("shard", "lang")).predict("dolor") == ("und", 0.0)
 
 
