@@ -9,8 +9,10 @@ invisible to the other machines.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,22 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+# Spark then deletes the shuffle files of a finished write.  Otherwise they stay until the driver happens to collect garbage.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextlib.contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Writes made within leave no shuffle files behind.  For results that are read back from files, so that
+    no later stage needs the shuffles again."""
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 class SavedTable:
     """A DataFrame written once as Parquet in the shared folder, which cuts its
     lineage: later stages reread files instead of recomputing, also after executors
@@ -48,7 +66,8 @@ class SavedTable:
     def __init__(self, df: DataFrame, purpose: str):
         self._spark = df.sparkSession
         self._path = new_run_folder(self._spark, purpose)
-        df.write.option("compression", "zstd").parquet(self._path)
+        with released_shuffles(self._spark):
+            df.write.option("compression", "zstd").parquet(self._path)
         self.df = self._spark.read.schema(df.schema).parquet(self._path)
 
     def discard(self) -> None:
