@@ -2,13 +2,14 @@
 
 The benchmark's passages become TF-IDF vectors, with document frequencies counted over the
 whole corpus.  A randomised SVD, whose products with the matrix are summed over partitions, gives a
-latent space in which every document is searched: overlapping windows of its words are
-projected, and windows whose cosine with a passage is high enough become candidates.  So do
-windows with enough of a passage's rarest words, or with the rarest of its answer: whatever else
-they hold, no window that would pass the check below goes without one of the two.  A
-candidate is verified by the longest common subsequence of words: it is a copy if that has at
-least 0.8 of the passage's words, and a paraphrase if it has at least half of them and
-the window also holds the answer, which is the passage's last sentence.
+latent space in which every document is searched: overlapping windows of its words, little longer
+than the passages that they are compared with, are projected, and windows whose cosine with a passage
+is high enough become candidates.  A candidate is verified by the longest common subsequence of
+words: it is a copy if that has at least 0.8 of the passage's words, and a paraphrase if it has at
+least half of them and the window also holds the answer, which is the passage's last sentence.
+
+The cosine that makes a candidate is low enough for a passage with half of its words replaced, also
+between words of other passages.  Most candidates are then dismissed by the words they have in common.
 
 Passages with fewer than eight words can't be told from chance and are left out, as are NULL ones.
 NULL and empty documents match nothing.  A benchmark of any size is searched in blocks.
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -29,8 +32,8 @@ from layerflow.workspace import SavedTable, ship_library
 
 WORD = re.compile(r"\w+")
 FEWEST = 8
-RARE = 3  # rare words that a window must share with a passage
-COPY, PARAPHRASE, CANDIDATE = 0.8, 0.5, 0.6
+TOGETHER = 1 << 14  # words searched at once
+COPY, PARAPHRASE, CANDIDATE = 0.8, 0.5, 0.4
 PAIRS = "doc_id bigint, item_id bigint, cosine double, overlap double, kind string"
 
 
@@ -113,87 +116,77 @@ class Search:
         self.place = {w: i for i, w in enumerate(idf)}
         self.terms = (space * np.array(list(idf.values()))[:, None]).astype(np.float32)
         self.items = []
-        for item_id, text in items:
+        self.holds = np.zeros((len(items), len(idf) + 1), bool)  # the last column is for unknown words
+        for k, (item_id, text) in enumerate(items):
             words, places = words_of(text), {}
             for i, w in enumerate(words):
                 places[w] = places.get(w, 0) | 1 << i
             self.items.append((item_id, len(words), places, answer_of(text)))
+            self.holds[k, [self.place[w] for w in places]] = True
         latent = np.stack([self.terms[[self.place[w] for w in words_of(t)]].sum(axis=0) for _, t in items])
         self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        # Windows of each length serve the passages that are at most twice as long as each other.
-        sizes, self.windows = np.array([n for _, n, _, _ in self.items]), []
-        low = FEWEST
-        while low <= sizes.max():
-            high = 2 * low
-            if len(own := np.flatnonzero((sizes >= low) & (sizes < high))):
-                self.windows.append((high + low // 2, low // 2, own, self.rare_words(own, idf)))
+        # Windows of each length serve passages of about that length, also when these grew by a few words.
+        self.sizes, self.windows = np.array([n for _, n, _, _ in self.items]), []
+        low = self.sizes.min()
+        while low <= self.sizes.max():
+            high, step = low + low // 2, low // 4
+            if len(own := np.flatnonzero((self.sizes >= low) & (self.sizes < high))):
+                self.windows.append((high + 2 * step, step, own))
             low = high
-
-    def rare_words(self, own: np.ndarray, idf: dict[str, float]) -> tuple[np.ndarray, ...]:
-        """Two tests for each passage: words with weights, and the least sum that a leak's window has of them.
-        A copy lacks a fifth of the passage at most, so it has ``RARE`` of any fifth and ``RARE`` words more; a
-        paraphrase has all words of the answer."""
-        entries, least = [], []
-        for i in own:
-            _, n, places, answer = self.items[i]
-            missing, total = int(n * (1 - COPY) + 1e-9), 0
-            for word in sorted(places, key=lambda w: (-idf[w], w)):
-                if total >= missing + RARE:
-                    break
-                entries.append((self.place[word], len(least), places[word].bit_count()))
-                total += places[word].bit_count()
-            least.append(total - missing)
-            rarest = sorted(answer, key=lambda w: (-idf[w], w))[:RARE]
-            entries += [(self.place[word], len(least), 1) for word in rarest]
-            least.append(len(rarest))
-        word, test, weight = np.array(sorted(entries), np.int64).T
-        return np.searchsorted(word, np.arange(len(idf) + 1)), test, weight, np.array(least)
-
-    def with_rare_words(self, at: np.ndarray, step: int, size: int, windows: int, rare: tuple) -> tuple[np.ndarray, np.ndarray]:
-        """The windows and passages (places in the windows' own list) that pass one of the tests."""
-        first, test, weight, least = rare
-        here = np.flatnonzero((at >= 0) & (first[at + 1] > first[at]))
-        held = np.unique(here // step * len(first) + at[here])
-        window, word = held // len(first), held % len(first)
-        window = (window[:, None] - np.arange(size // step)).ravel()
-        word = np.repeat(word, size // step)
-        inside = (window >= 0) & (window < windows)
-        held = np.unique(window[inside] * len(first) + word[inside])
-        window, word = held // len(first), held % len(first)
-        times = first[word + 1] - first[word]
-        entry = np.repeat(first[word] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        found, which = np.unique(np.repeat(window, times) * len(least) + test[entry], return_inverse=True)
-        found = found[np.bincount(which, weight[entry], len(found)) >= least[found % len(least)]]
-        return found // len(least), found % len(least) // 2
-
-    def of_text(self, text: str | None) -> list[tuple]:
-        words = words_of(text)
-        best: dict[int, tuple] = {}
-        for start in range(0, len(words), 1 << 14):  # very long texts in parts that overlap by the longest window
-            self.of_words(words[start : start + (1 << 14) + max(w for w, *_ in self.windows)], best)
-        return list(best.values())
-
-    def of_words(self, words: list[str], best: dict[int, tuple]) -> None:
-        at = np.fromiter((self.place.get(w, -1) for w in words), np.int64, len(words))
+        self.longest = max((size for size, _, _ in self.windows), default=0)
+
+    def of_texts(self, ids: Iterable, texts: Iterable[str | None]) -> Iterator[tuple]:
+        """The best window of every passage that a text holds.  Texts are searched together, about ``TOGETHER`` words at
+        once, and very long ones in parts that overlap by the longest window."""
+        parts, waiting, best = [], 0, {}
+        for row, (doc_id, text) in enumerate(zip(ids, texts)):
+            words = words_of(text)
+            for start in range(0, len(words), TOGETHER):
+                parts.append(((row, doc_id), words[start : start + TOGETHER + self.longest]))
+                waiting += len(parts[-1][1])
+                if waiting >= TOGETHER:
+                    self.of_parts(parts, best)
+                    parts, waiting = [], 0
+        if parts:
+            self.of_parts(parts, best)
+        return ((doc_id, *hit) for ((_, doc_id), _), hit in best.items())
+
+    def of_parts(self, parts: list[tuple], best: dict[tuple, tuple]) -> None:
+        words = [w for _, some in parts for w in some]
+        ends = np.cumsum([len(some) for _, some in parts])
+        at = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         before = np.r_[0, np.cumsum(at >= 0)]
         sums = np.zeros((before[-1] + 1, self.terms.shape[1]), np.float32)
         np.cumsum(self.terms[at[at >= 0]], axis=0, out=sums[1:])
-        for size, step, own, rare in self.windows:
-            starts = np.arange(0, max(1, len(words) - size + step), step)
-            held = sums[before[np.minimum(starts + size, len(words))]] - sums[before[starts]]
+        for size, step, own in self.windows:
+            lengths = np.diff(ends, prepend=0)
+            count = np.maximum(1, -(-(lengths - size) // step) + 1)
+            part = np.repeat(np.arange(len(parts)), count)
+            starts = (np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)) * step + (ends - lengths)[part]
+            stops = np.minimum(starts + size, ends[part])
+            held = sums[before[stops]] - sums[before[starts]]
             norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", held, held)), 1e-6)
             cosine = held @ self.latent[own].T / norms[:, None]
-            candidates = cosine >= CANDIDATE
-            candidates[self.with_rare_words(at, step, size, len(starts), rare)] = True
-            for w, i in zip(*np.nonzero(candidates)):
-                item_id, n, places, answer = self.items[own[i]]
-                some = words[starts[w] : starts[w] + size]
+            window, item = np.nonzero(cosine >= CANDIDATE)
+            for w, i in self.with_common_words(at, starts, stops, size, window, own[item]):
+                item_id, n, places, answer = self.items[i]
+                some = words[starts[w] : stops[w]]
                 if sum(places[x].bit_count() for x in places.keys() & set(some)) < PARAPHRASE * n:
                     continue  # too few words in common, in whatever order
                 overlap = common_subsequence(places, some) / n
                 kind = "copy" if overlap >= COPY else "paraphrase" if overlap >= PARAPHRASE and answer <= set(some) else None
-                if kind and overlap > best.get(item_id, (0, 0, 0))[2]:
-                    best[item_id] = (item_id, float(cosine[w, i]), overlap, kind)
+                key = parts[part[w]][0], item_id
+                if kind and overlap > best.get(key, (0, 0, 0))[2]:
+                    best[key] = (item_id, float(cosine[w, np.searchsorted(own, i)]), overlap, kind)
+
+    def with_common_words(self, at, starts, stops, size: int, window, item) -> Iterator[tuple[int, int]]:
+        """The candidates whose window has enough words of the passage, in whatever order."""
+        for first in range(0, len(window), 1 << 14):
+            w, i = window[first : first + (1 << 14)], item[first : first + (1 << 14)]
+            places = starts[w][:, None] + np.arange(size)
+            found = np.where(places < stops[w][:, None], at[np.minimum(places, len(at) - 1)], -1)
+            enough = self.holds[i[:, None], found].sum(axis=1) >= PARAPHRASE * self.sizes[i]
+            yield from zip(w[enough], i[enough])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 64, block: int = 2000) -> DataFrame:
@@ -217,7 +210,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 64, block: int
 
         def each(batches, search=search):
             for rows in batches:
-                made = [(i, *hit) for i, t in zip(rows["doc_id"], rows["text"]) for hit in search.value.of_text(t)]
+                made = list(search.value.of_texts(rows["doc_id"], rows["text"]))
                 yield pd.DataFrame(made, columns=["doc_id", "item_id", "cosine", "overlap", "kind"])
 
         found = found.union(docs.select("doc_id", "text").mapInPandas(each, PAIRS))
