@@ -154,10 +154,11 @@ class Search:
     def of_parts(self, parts: list[tuple], best: dict[tuple, tuple]) -> None:
         words = [w for _, some in parts for w in some]
         ends = np.cumsum([len(some) for _, some in parts])
-        at = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
-        before = np.r_[0, np.cumsum(at >= 0)]
+        at = np.fromiter(map(self.place.get, words, repeat(len(self.place))), np.int64, len(words))
+        known = at < len(self.place)
+        before = np.r_[0, np.cumsum(known)]
         sums = np.zeros((before[-1] + 1, self.terms.shape[1]), np.float32)
-        np.cumsum(self.terms[at[at >= 0]], axis=0, out=sums[1:])
+        np.cumsum(self.terms[at[known]], axis=0, out=sums[1:])
         for size, step, own in self.windows:
             lengths = np.diff(ends, prepend=0)
             count = np.maximum(1, -(-(lengths - size) // step) + 1)
@@ -168,7 +169,7 @@ class Search:
             norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", held, held)), 1e-6)
             cosine = held @ self.latent[own].T / norms[:, None]
             window, item = np.nonzero(cosine >= CANDIDATE)
-            for w, i in self.with_common_words(at, starts, stops, size, window, own[item]):
+            for w, i in self.with_common_words(at, starts, size, window, own[item]):
                 item_id, n, places, answer = self.items[i]
                 some = words[starts[w] : stops[w]]
                 if sum(places[x].bit_count() for x in places.keys() & set(some)) < PARAPHRASE * n:
@@ -179,13 +180,14 @@ class Search:
                 if kind and overlap > best.get(key, (0, 0, 0))[2]:
                     best[key] = (item_id, float(cosine[w, np.searchsorted(own, i)]), overlap, kind)
 
-    def with_common_words(self, at, starts, stops, size: int, window, item) -> Iterator[tuple[int, int]]:
-        """The candidates whose window has enough words of the passage, in whatever order."""
-        for first in range(0, len(window), 1 << 14):
-            w, i = window[first : first + (1 << 14)], item[first : first + (1 << 14)]
-            places = starts[w][:, None] + np.arange(size)
-            found = np.where(places < stops[w][:, None], at[np.minimum(places, len(at) - 1)], -1)
-            enough = self.holds[i[:, None], found].sum(axis=1) >= PARAPHRASE * self.sizes[i]
+    def with_common_words(self, at, starts, size: int, window, item) -> Iterator[tuple[int, int]]:
+        """The candidates whose window has enough words of the passage, in whatever order.  Words that follow a short text
+        may count too: this is only to dismiss most candidates cheaply."""
+        held = np.lib.stride_tricks.sliding_window_view(np.r_[at, np.full(size, len(self.place))], size)
+        holds, columns = self.holds.ravel(), self.holds.shape[1]
+        for first in range(0, len(window), 1 << 11):  # few at a time stay in the processor's cache
+            w, i = window[first : first + (1 << 11)], item[first : first + (1 << 11)]
+            enough = holds.take(held[starts[w]] + (i * columns)[:, None]).sum(axis=1) >= PARAPHRASE * self.sizes[i]
             yield from zip(w[enough], i[enough])
 
 
