@@ -39,10 +39,13 @@ class StepError(ValueError):
 
 
 def _merge_insert_stream(df: DataFrame, target_table: str, join_cols, checkpoint_location: str):
-    return sinks.merge_insert_stream(df, target_table, join_cols, checkpoint_location)
+    return sinks.merge_insert_stream(df, target_table, join_cols, checkpoint_location, save_batches=True)
 
 
 def _stream_or_batch_dedup(df: DataFrame, merge_key, order_col=None):
+    """Landed records keep the earliest of each key, others any."""
+    if "_metadata" in df.columns and not order_col:
+        return aggregates.earliest_per_key(df, [merge_key] if isinstance(merge_key, str) else merge_key, [*DATE_PARTS, "_metadata"])
     return state.stream_dedup(df, merge_key, order_col) if df.isStreaming else aggregates.dedup_by_key(df, merge_key, order_col)
 
 
@@ -140,8 +143,12 @@ def check_steps(steps: list[dict], given: Collection[str] = ()) -> None:
             produced.add(step["output"])
 
 
-def run_steps(spark: SparkSession, steps: list[dict], base_path: str | None = None, given: dict | None = None) -> dict:
-    """Checks, then runs the steps in order; returns every named output.  Steps may also take ``given`` results."""
+def run_steps(
+    spark: SparkSession, steps: list[dict], base_path: str | None = None, given: dict | None = None,
+    watch: Callable[[dict, DataFrame], DataFrame] | None = None,
+) -> dict:
+    """Checks, then runs the steps in order; returns every output by its name, or by its step number if it has none.
+    Steps may also take ``given`` results.  ``watch`` may add to each step's DataFrame, such as counts."""
     check_steps(steps, given or {})
     results: dict = {"spark": spark, **(given or {})}
     for step in sorted(steps, key=lambda s: s["step_no"]):
@@ -155,8 +162,7 @@ def run_steps(spark: SparkSession, steps: list[dict], base_path: str | None = No
             out = OPERATORS[fn_name](**kwargs)
         except Exception as e:
             raise RuntimeError(f"step {no} ({fn_name}) failed: {e}") from e
-        if step.get("output"):
-            results[step["output"]] = out
+        results[step.get("output") or no] = watch(step, out) if watch and isinstance(out, DataFrame) else out
     return results
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from layerflow.operators.merge import merge_insert_batch
 from layerflow.operators.tables import create_table_if_absent
 from layerflow.sources.schemas import column_ddl
+from layerflow.workspace import SavedTable
 
 BATCH = "stream_batch"
 
@@ -53,15 +54,21 @@ def write_batch(rows: DataFrame, table: str, checkpoint_location: str, batch_id:
 
 def merge_insert_stream(
     df: DataFrame, target_table: str, join_cols: str | list[str], checkpoint_location: str,
-    query_name: str | None = None, output_mode: str = "update",
+    query_name: str | None = None, output_mode: str = "update", save_batches: bool = False,
 ) -> StreamingQuery:
     """Applies the insert-only merge to each micro-batch, so later batches see what
     earlier ones inserted.  Replaying a batch after a failure inserts nothing new
-    for non-NULL keys."""
+    for non-NULL keys.  A merge may read its source twice; ``save_batches`` computes
+    each micro-batch only once, so that what is observed in it is counted once."""
     spark = df.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_insert_batch(spark, batch, target_table, join_cols)
+        if not save_batches:
+            merge_insert_batch(spark, batch, target_table, join_cols)
+            return
+        computed = SavedTable(batch, "merge-batch")
+        merge_insert_batch(spark, spark.read.schema(batch.schema).parquet(computed.path), target_table, join_cols)
+        computed.discard()
 
     writer = df.writeStream.outputMode(output_mode).foreachBatch(merge)
     return run_available(writer, checkpoint_location, query_name)

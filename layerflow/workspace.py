@@ -65,13 +65,13 @@ class SavedTable:
 
     def __init__(self, df: DataFrame, purpose: str):
         self._spark = df.sparkSession
-        self._path = new_run_folder(self._spark, purpose)
+        self.path = new_run_folder(self._spark, purpose)
         with released_shuffles(self._spark):
-            df.write.option("compression", "zstd").parquet(self._path)
-        self.df = self._spark.read.schema(df.schema).parquet(self._path)
+            df.write.option("compression", "zstd").parquet(self.path)
+        self.df = self._spark.read.schema(df.schema).parquet(self.path)
 
     def discard(self) -> None:
-        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
         path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
