@@ -49,12 +49,15 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def released_shuffles(spark: SparkSession) -> Iterator[None]:
     """Writes made within leave no shuffle files behind.  For results that are read back from files, so that
     no later stage needs the shuffles again."""
-    before = spark.conf.get(RELEASE_SHUFFLES)
+    before = spark.conf.get(RELEASE_SHUFFLES, None)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        if before is None:
+            spark.conf.unset(RELEASE_SHUFFLES)
+        else:
+            spark.conf.set(RELEASE_SHUFFLES, before)
 
 
 class SavedTable:
