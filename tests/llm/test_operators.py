@@ -364,6 +364,21 @@ def test_checksum_of_text(spark, docs):
     assert all(r.c == zlib.crc32((r.text or "").encode()) for r in got)
 
 
+def test_lines_with_a_phrase_at_distant_places_are_not_compared(spark, monkeypatch):
+    """Made-up lines: each holds the same phrase, half of them at the start and half at the end."""
+    rng, phrase = random.Random(11), "a phrase that many lines have in common"
+    texts = [f"{phrase} {prose(rng, 300)}" for _ in range(10)] + [f"{prose(rng, 300)} {phrase}" for _ in range(10)]
+    rows, compared, similar = list(enumerate(texts)), [], lines.similar
+
+    def counted(candidates, *args):
+        compared.extend(candidates.collect())
+        return similar(candidates, *args)
+
+    monkeypatch.setattr(lines, "similar", counted)
+    assert lines.similar_groups(spark.createDataFrame(rows, "same bigint, line string")).count() == 0
+    assert not [pair for pair in compared if pair[0] // 10 != pair[1] // 10]
+
+
 def test_rows_with_one_id_keep_their_own_lines(spark):
     rows = [(1, "first line here"), (1, "first line here\nonly in the second"), (2, "first line here\nother words")]
     got = lines.dedup_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
