@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from layerflow.plans import gold, silver
 from layerflow.plans.pages import land_records
 from layerflow.sources.landing import read_landed_lines
-from layerflow.streaming import sinks
+from layerflow.streaming import readers, sinks, state
 from layerflow.workspace import new_run_folder, unique_name
 
 
@@ -137,3 +137,21 @@ def test_earliest_record_of_a_file_read_in_parts(spark):
     finally:
         spark.conf.set(setting, before)
     assert {(r.id, r.name) for r in spark.table(table).collect()} == {(str(i), str(i)) for i in range(7)}
+
+
+@pytest.mark.parametrize("job", ["dedup", "counts"])
+def test_state_is_kept_in_few_partitions(spark, job):
+    root, before = new_run_folder(spark, "test"), spark.conf.get(sinks.PARTITIONS)
+    spark.range(5).selectExpr("cast(id % 2 as string) AS id").write.parquet(f"{root}/rows")
+    rows = readers.read_stream(spark, path=f"{root}/rows")
+    found = state.stream_dedup(rows, "id") if job == "dedup" else state.stream_running_aggregate(rows, ["id"], [("total", "id", "count")])
+    table = f"{unique_name('t')}.rows"
+    spark.conf.set(sinks.PARTITIONS, "40")
+    try:
+        sinks.append_stream(found, table, f"{root}/chk", output_mode="update")
+        assert spark.conf.get(sinks.PARTITIONS) == "40"
+    finally:
+        spark.conf.set(sinks.PARTITIONS, before)
+    assert spark.table(table).count() == 2
+    kept = [p for p in os.listdir(f"{root}/chk/state/0".replace("file:", "")) if p.isdigit()]
+    assert 0 < len(kept) <= 2 * spark.sparkContext.defaultParallelism
