@@ -26,17 +26,18 @@ def new_rows_anti_join(source: DataFrame, target: DataFrame, join_cols: str | li
 
     Rows with a NULL key bypass the join, so they neither meet in one join task nor
     cost a lookup.  If the schema rules NULL keys out, the source is read only once.  The target's keys are joined as they are: without an aggregate between
-    shuffle and join, adaptive skew-join handling can split a hot key.
+    shuffle and join, adaptive skew-join handling can split a hot key.  They are never broadcast, as they would pass through
+    the driver again for every merge into a growing target.
     """
     keys = _keys(join_cols)
     nullable = [k for k in keys if source.schema[k].nullable]
     if not nullable:
-        return source.join(target.select(*keys), keys, "left_anti")
+        return source.join(target.select(*keys).hint("merge"), keys, "left_anti")
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     target_keys = target.select(*keys).where(~any_null)
-    matched_side = source.where(~any_null).join(target_keys, keys, "left_anti")
+    matched_side = source.where(~any_null).join(target_keys.hint("merge"), keys, "left_anti")
     return source.where(any_null).unionByName(matched_side)
 
 
