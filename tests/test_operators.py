@@ -46,6 +46,13 @@ def test_anti_join_null_keys_always_new(spark):
     assert got == [("", "3"), ("b", "2"), ("c", ""), ("c", "")]
 
 
+def test_anti_join_sends_no_keys_through_the_driver(spark):
+    rows = spark.createDataFrame([("a",), (None,)], "id string")
+    found = merge.new_rows_anti_join(rows, rows, "id")
+    assert [r.id for r in found.collect()] == [None]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_insert_batch_twice(spark):
     name = f"{unique_name('t')}.target"
     tables.create_table_if_absent(spark, name, "id string, v int", new_run_folder(spark, "t"))
