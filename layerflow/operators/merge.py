@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerflow.workspace import SavedTable
+
 
 def _keys(join_cols: str | list[str]) -> list[str]:
     keys = [join_cols] if isinstance(join_cols, str) else list(join_cols)
@@ -54,3 +56,29 @@ def merge_insert_batch(spark: SparkSession, df: DataFrame, target_table: str, jo
     new.write.mode("append").insertInto(target_table)
     spark.catalog.refreshTable(target_table)
     return new
+
+
+class KnownKeys:
+    """The distinct keys of a target that one writer merges into again and again, kept in a table of their own."""
+
+    def __init__(self, spark: SparkSession, target_table: str, join_cols: str | list[str]):
+        self._spark, self._target, self._keys = spark, target_table, _keys(join_cols)
+        spark.catalog.refreshTable(target_table)
+        self._table = SavedTable(self._of(spark.table(target_table)), "known-keys")
+
+    def _of(self, rows: DataFrame) -> DataFrame:
+        """Keys with a NULL never match and aren't kept."""
+        return rows.select(*self._keys).dropna().distinct()
+
+    def merge(self, df: DataFrame) -> None:
+        """Appends the rows of ``df`` whose key is absent from the target, as ``merge_insert_batch`` does."""
+        schema = self._table.df.schema
+        known = self._spark.read.schema(schema).parquet(self._table.path)
+        new = SavedTable(new_rows_anti_join(df, known, self._keys), "merge-new")
+        new.df.select(*self._spark.table(self._target).columns).write.mode("append").insertInto(self._target)
+        added = self._of(new.df).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+        added.write.mode("append").parquet(self._table.path)
+        new.discard()
+
+    def discard(self) -> None:
+        self._table.discard()

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from layerflow.operators.tables import create_table_if_absent
 from layerflow.plans import gold, silver
 from layerflow.plans.pages import land_records
 from layerflow.sources.landing import read_landed_lines
@@ -139,6 +140,25 @@ def test_earliest_record_of_a_file_read_in_parts(spark):
     assert {(r.id, r.name) for r in spark.table(table).collect()} == {(str(i), str(i)) for i in range(7)}
 
 
+def test_merging_stream_reads_a_targets_rows_twice_at_most(spark, monkeypatch):
+    root, table = new_run_folder(spark, "test"), f"{unique_name('t')}.target"
+    create_table_if_absent(spark, table, "id string, v int", f"{root}/target")
+    spark.createDataFrame([("a", 0)] * 3 + [(None, 0)], "id string, v int").write.insertInto(table)
+    for v, ids in enumerate([["a", "b", "b"], ["b", "c", None], ["c", "c"], ["c", "a", "d", "d"]], 1):
+        spark.createDataFrame([(i, v) for i in ids], "id string, v int").coalesce(1).write.mode("append").parquet(f"{root}/in")
+        for f in os.scandir(f"{root}/in".replace("file:", "")):
+            if f.stat().st_mtime > 1_700_001_000:
+                os.utime(f.path, (1_700_000_000 + v, 1_700_000_000 + v))
+    merges, merge = [], sinks.merge_insert_batch
+    monkeypatch.setattr(sinks, "merge_insert_batch", lambda *args: merges.append(1) or merge(*args))
+    rows = readers.read_stream(spark, path=f"{root}/in", options={"maxFilesPerTrigger": "1"}, schema="id string, v int")
+    for _ in range(2):
+        sinks.merge_insert_stream(rows, table, "id", f"{root}/chk")
+    got = sorted((r.id or "", r.v) for r in spark.table(table).collect())
+    assert got == [("", 0), ("", 2), ("a", 0), ("a", 0), ("a", 0), ("b", 1), ("b", 1), ("c", 2), ("d", 4), ("d", 4)]
+    assert len(merges) == 1
+
+
 @pytest.mark.parametrize("job", ["dedup", "counts"])
 def test_state_is_kept_in_few_partitions(spark, job):
     root, before = new_run_folder(spark, "test"), spark.conf.get(sinks.PARTITIONS)
@@ -154,4 +174,4 @@ def test_state_is_kept_in_few_partitions(spark, job):
         spark.conf.set(sinks.PARTITIONS, before)
     assert spark.table(table).count() == 2
     kept = [p for p in os.listdir(f"{root}/chk/state/0".replace("file:", "")) if p.isdigit()]
-    assert 0 < len(kept) <= 2 * spark.sparkContext.defaultParallelism
+    assert 0 < len(kept) <= spark.sparkContext.defaultParallelism / 2
