@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerflow.sources.tables import read_table
-from layerflow.workspace import new_run_folder
+from layerflow.workspace import new_run_folder, released_shuffles
 
 RECORD_OVERHEAD = 8
 
@@ -54,19 +54,21 @@ def write_shards(
         "shard", F.pmod(deal, F.element_at(buckets, F.col("shard") + 1)).alias("bucket"), "document"
     ).repartition("shard", "bucket")
     shuffled = scattered.groupBy("shard", "bucket").agg(F.shuffle(F.collect_list("document"), seed).alias("documents"))
-    shuffled.select("shard", "bucket", F.posexplode("documents").alias("place", "document")).write.partitionBy(
-        "shard"
-    ).parquet(path)
+    with released_shuffles(spark):
+        shuffled.select("shard", "bucket", F.posexplode("documents").alias("place", "document")).write.partitionBy(
+            "shard"
+        ).parquet(path)
     layout = "bucket bigint, place int, document " + docs.schema.simpleString() + ", shard int"
     return with_slots(spark.read.schema(layout).parquet(path))
 
 
 def with_slots(written: DataFrame) -> DataFrame:
-    """Turns (bucket, place in the bucket) into the place in the shard."""
+    """Turns (bucket, place in the bucket) into the place in the shard.  There is one start for each bucket, so these few
+    rows go to the documents, which stay where they are."""
     counts = written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return written.join(starts, ["shard", "bucket"]).select(
+    return written.join(F.broadcast(starts), ["shard", "bucket"]).select(
         "shard", (F.col("start") + F.col("place")).alias("slot"), "document"
     )
 

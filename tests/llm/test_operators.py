@@ -67,6 +67,18 @@ def test_shards_hold_every_row_once(spark, docs, none):
     assert sharding.write_shards(none, new_run_folder(spark, "test-shards"), 5).count() == 0
 
 
+def test_slots_are_given_without_moving_documents(spark):
+    rows = spark.createDataFrame([(0, 1, 0, "a"), (0, 0, 0, "b"), (0, 0, 1, "c")], "shard int, bucket bigint, place int, document string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sharding.with_slots(rows)
+        assert {(r.document, r.slot) for r in got.collect()} == {("b", 0), ("c", 1), ("a", 2)}
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_one_more_shard_moves_rows_only_there(spark):
     ids = spark.range(500)
     moved = ids.select(sharding.shard_of(ids.id, 9).alias("a"), sharding.shard_of(ids.id, 10).alias("b")).collect()
