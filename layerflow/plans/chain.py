@@ -226,10 +226,12 @@ def control_chain(spark: SparkSession, tables_dir: str, namespace: str | None =
     parsed.repartition(*DATE_PARTS).write.partitionBy(*DATE_PARTS).parquet(path)
     lines = spark.read.schema(parsed.schema).parquet(path)
     days = [tuple(r) for r in lines.select(*DATE_PARTS).distinct().orderBy(*DATE_PARTS).collect()]
-    for _ in range(runs):
-        for year, month, day in days:
-            landed = lines.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
-            run_steps(spark, control_steps(ns), given={"lines": landed, "run": f"{year}-{month}-{day}"})
+    # Every task reports to Spark's driver, so the many runs over one day each shuffle by the cores, not by the size of all days.
+    with sinks.partitions_by_cores(spark):
+        for _ in range(runs):
+            for year, month, day in days:
+                landed = lines.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+                run_steps(spark, control_steps(ns), given={"lines": landed, "run": f"{year}-{month}-{day}"})
     for table in ("quarantine", "metrics", "breweries"):
         spark.catalog.refreshTable(f"{ns}.{table}")
     count = F.count(F.lit(1))

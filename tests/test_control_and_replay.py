@@ -155,3 +155,22 @@ def test_metrics_of_two_checkpoints_stay_apart(spark):
     spark.catalog.refreshTable(table)
     got = sorted((str(r.state), r.record_count, r.batch_id, r.table_name) for r in spark.table(table).collect())
     assert got == [("None", 1, 0, "breweries")] * 2 + [("Ohio", 2, 0, "breweries")] * 2
+
+
+def test_chain_of_a_day_shuffles_by_the_cores(spark):
+    """More shuffle partitions, as larger tables need, don't add tasks to the run over one day."""
+    path, ns = new_run_folder(spark, "test-tables"), unique_name("control")
+    rows = [(n, "part-000.jsonl", "2025", "03", "01", n, f'{{"id":"{n}"}}') for n in range(500)]
+    spark.createDataFrame(rows, LINES).write.parquet(f"{path}/feed_lines.parquet")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert chain.control_chain(spark, path, ns).first()["inserted"] == 500
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = spark.table(f"{ns}.breweries").select(F.input_file_name()).distinct().count()
+    assert files <= 2 * spark.sparkContext.defaultParallelism
