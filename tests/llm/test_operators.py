@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from layerflow.llm import bpe, language, leaks, lines, near, quality, repeats, sharding, vectors, warc
 from layerflow.workspace import new_run_folder
@@ -391,6 +392,32 @@ def test_lines_with_a_phrase_at_distant_places_are_not_compared(spark, monkeypat
     assert not [pair for pair in compared if pair[0] // 10 != pair[1] // 10]
 
 
+def test_keys_of_lines_are_shuffled_in_parts(spark, monkeypatch):
+    """The keys of a line take more disk than the line, so no table holds those of all masks."""
+    made, with_keys = [], lines.with_keys
+
+    def counted(found, masks):
+        made.append(sorted(masks))
+        return with_keys(found, masks)
+
+    monkeypatch.setattr(lines, "with_keys", counted)
+    texts = ["one line of a few words", "one line of a few wordy", "something else altogether"]
+    got = lines.similar_groups(spark.createDataFrame(list(enumerate(texts)), "same bigint, line string"))
+    assert {(r["same"], r.component) for r in got.collect()} == {(0, 0), (1, 0)}
+    assert sorted(n for masks in made for n in masks) == list(range(len(lines.MASKS)))
+    assert max(map(len, made)) <= len(lines.MASKS) / 4
+
+
+def test_common_ends_do_not_change_distances(spark):
+    """Made-up pairs: changes at the start, at the end, in between and across a repeat, and one text within the other."""
+    long = "é€😀a" * 9000
+    pairs = [("abcdef", "abcxef"), ("aaaa", "aaaaa"), ("abab", "ababab"), ("xabc", "abc"), ("", "ab"), ("ééa", "éa"), (long, long + "b")]
+    rows = spark.createDataFrame(pairs, "x string, y string")
+    cut = lines.without_common_start(lines.without_common_start(rows).select(F.reverse("x").alias("x"), F.reverse("y").alias("y")))
+    got = [(r.d, r.n) for r in cut.select(F.levenshtein("x", "y", 9).alias("d"), F.length("x").alias("n")).collect()]
+    assert got == [(1, 1), (1, 0), (2, 0), (1, 0), (2, 0), (1, 0), (1, 36_000 - 32_767)]
+
+
 def test_rows_with_one_id_keep_their_own_lines(spark):
     rows = [(1, "first line here"), (1, "first line here\nonly in the second"), (2, "first line here\nother words")]
     got = lines.dedup_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
