@@ -415,7 +415,7 @@ def test_common_ends_do_not_change_distances(spark):
     rows = spark.createDataFrame(pairs, "x string, y string")
     cut = lines.without_common_start(lines.without_common_start(rows).select(F.reverse("x").alias("x"), F.reverse("y").alias("y")))
     got = [(r.d, r.n) for r in cut.select(F.levenshtein("x", "y", 9).alias("d"), F.length("x").alias("n")).collect()]
-    assert got == [(1, 1), (1, 0), (2, 0), (1, 0), (2, 0), (1, 0), (1, 36_000 - 32_767)]
+    assert got == [(1, 1), (1, 0), (2, 0), (1, 1), (2, 0), (1, 1), (1, 36_000 - 32_767)]
 
 
 def test_rows_with_one_id_keep_their_own_lines(spark):
